@@ -55,11 +55,16 @@ def parse_extract_lines(lines: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
     ``fields_ok`` is false when a line's field count differs from its header's;
     such lines are quarantined by :func:`extract_rows`.
     """
-    headers = header_table(lines).select("file_name", "n_fields", "field_index")
-    headers = broadcast_if_small(headers, MAX_BROADCAST_FILES)
-    data = lines.where(F.col("line_no") > 1).select(
-        "line_id", "file_name", "line_no", split_fields("line").alias("fields")
-    )
+    return parse_with_headers(lines.where(F.col("line_no") > 1), header_table(lines), null_tokens)
+
+
+def parse_with_headers(data_lines: DataFrame, headers: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
+    """Align data lines through an already built header table (see :func:`header_table`).
+
+    Lines whose file has no header in ``headers`` are not returned.
+    """
+    headers = broadcast_if_small(headers.select("file_name", "n_fields", "field_index"), MAX_BROADCAST_FILES)
+    data = data_lines.select("line_id", "file_name", "line_no", split_fields("line").alias("fields"))
     joined = data.join(headers, "file_name")
     values = F.transform(
         "field_index",
