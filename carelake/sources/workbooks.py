@@ -1,0 +1,157 @@
+"""Parallel ingest of spreadsheet workbooks (.xlsx) into typed DataFrames.
+
+Workbooks are read with the ``binaryFile`` source, so Spark lists and
+distributes the files; each task decodes its workbooks with ``zipfile`` and
+``xml.etree`` inside ``mapInPandas`` and emits rows with the requested schema.
+Only what metric sheets use is decoded: shared and inline strings, numbers,
+booleans and sparse cells.  The header row names the columns; names are
+matched to the schema after normalizing (lower case, runs of other
+characters as '_'), or through an explicit ``header_map``.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+from collections.abc import Iterator, Mapping
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+_NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+_REF = re.compile(r"([A-Z]+)(\d+)")
+
+
+def normalize_header(name: str) -> str:
+    return re.sub(r"[^0-9a-z]+", "_", str(name).strip().lower()).strip("_")
+
+
+def _column_index(ref: str) -> int:
+    letters = _REF.match(ref).group(1)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(el) -> str:
+    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+
+
+def _sheet_path(zf: zipfile.ZipFile, sheet: str | None) -> str:
+    wb = ET.fromstring(zf.read("xl/workbook.xml"))
+    sheets = wb.findall("m:sheets/m:sheet", _NS)
+    chosen = sheets[0] if sheet is None else next((s for s in sheets if s.get("name") == sheet), None)
+    if chosen is None:
+        raise KeyError(f"no sheet named {sheet!r}")
+    rid = chosen.get(f"{{{_NS['r']}}}id")
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.findall("rel:Relationship", _NS) if r.get("Id") == rid)
+    target = target.lstrip("/")
+    return target if target.startswith("xl/") else f"xl/{target}"
+
+
+def read_sheet_rows(content: bytes, sheet: str | None = None) -> list[list[object]]:
+    """Cell values of one sheet as rows (missing cells are None); numbers as float."""
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in zf.namelist():
+        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
+        shared = [_text(si) for si in sst.findall("m:si", _NS)]
+    root = ET.fromstring(zf.read(_sheet_path(zf, sheet)))
+    rows: list[list[object]] = []
+    for row in root.iterfind("m:sheetData/m:row", _NS):
+        r_index = int(row.get("r")) - 1 if row.get("r") else len(rows)
+        while len(rows) < r_index:
+            rows.append([])
+        values: list[object] = []
+        for c in row.findall("m:c", _NS):
+            col = _column_index(c.get("r")) if c.get("r") else len(values)
+            while len(values) < col:
+                values.append(None)
+            t = c.get("t")
+            v = c.find("m:v", _NS)
+            if t == "inlineStr":
+                is_ = c.find("m:is", _NS)
+                val: object = _text(is_) if is_ is not None else None
+            elif v is None or v.text is None:
+                val = None
+            elif t == "s":
+                val = shared[int(v.text)]
+            elif t in ("str", "e"):
+                val = v.text
+            elif t == "b":
+                val = v.text == "1"
+            else:
+                val = float(v.text)
+            values.append(val)
+        rows.append(values)
+    return rows
+
+
+def _convert(value: object, dtype) -> object:
+    if value is None:
+        return None
+    if isinstance(dtype, StringType):
+        if isinstance(value, float) and value.is_integer():
+            return str(int(value))
+        return str(value)
+    if isinstance(dtype, (IntegerType, LongType)):
+        return int(float(value))
+    if isinstance(dtype, DoubleType):
+        return float(value)
+    return value
+
+
+def sheet_frame(content: bytes, schema: StructType, sheet: str | None = None,
+                header_map: Mapping[str, str] | None = None) -> pd.DataFrame:
+    """One sheet as a pandas frame with ``schema``'s columns (absent columns are null)."""
+    rows = read_sheet_rows(content, sheet)
+    if not rows:
+        return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in schema.fields})
+    header = [normalize_header(h) if h is not None else None for h in rows[0]]
+    if header_map:
+        mapped = {normalize_header(k): v for k, v in header_map.items()}
+        header = [mapped.get(h, h) for h in header]
+    pos = {h: i for i, h in enumerate(header) if h is not None}
+    out = {}
+    for f in schema.fields:
+        i = pos.get(f.name)
+        out[f.name] = [
+            _convert(r[i] if i is not None and i < len(r) else None, f.dataType) for r in rows[1:] if any(x is not None for x in r)
+        ]
+    return pd.DataFrame(out, columns=[f.name for f in schema.fields])
+
+
+def read_workbooks(spark: SparkSession, path: str, schema: StructType | str, sheet: str | None = None,
+                   header_map: Mapping[str, str] | None = None, glob: str = "*.xlsx") -> DataFrame:
+    """Rows of a named (or the first) sheet of every workbook under ``path``, plus ``source_file``."""
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    out_schema = StructType(list(schema.fields) + [StructField("source_file", StringType())])
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_path, content in zip(batch["path"], batch["content"]):
+                frame = sheet_frame(bytes(content), schema, sheet, header_map)
+                frame["source_file"] = file_path
+                yield frame
+
+    return files.select("path", "content").mapInPandas(decode, out_schema)
+
+
+def ingest_summary(ingested: DataFrame) -> DataFrame:
+    """Workbooks and rows ingested."""
+    return ingested.agg(
+        F.count_distinct("source_file").alias("workbooks"),
+        F.count(F.lit(1)).alias("rows"),
+    )
