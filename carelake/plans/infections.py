@@ -36,10 +36,18 @@ class InfectionConfig:
 
 
 DEFAULT = InfectionConfig()
+# Counts are summed as decimals: exact, and the same whatever order rows arrive in.
+SUM_TYPE = "decimal(38,12)"
+RATIO_SUM_TYPE = "decimal(38,18)"
 SCORECARD_COLUMNS = ("medicare_id", "facility_name", "facility_abbreviation", "metric_code", "metric_description",
                      "rolling_year", "sir", "sir_display", "expected_sir", "observed_c", "expected_c")
 
 
+def exact_sum(c: str):
+    """Sum of a double column in decimal arithmetic, so the result does not depend on row order."""
+    return F.sum(F.col(c).cast(SUM_TYPE)).cast("double")
+
+
 def rolling_year_sums(hai: DataFrame, cfg: InfectionConfig = DEFAULT) -> DataFrame:
     """Observed and expected sums and the guarded ratio per facility, measure and rolling year.
 
@@ -49,8 +57,8 @@ def rolling_year_sums(hai: DataFrame, cfg: InfectionConfig = DEFAULT) -> DataFra
     ry = rolling_year("year", "quarter_number", cfg.last_year, cfg.last_quarter, cfg.years)
     rows = hai.where(F.col("facility_id").isNotNull() & F.col("measure").isNotNull()).withColumn("rolling_year", ry)
     sums = rows.where(F.col("rolling_year").isNotNull()).groupBy("facility_id", "measure", "rolling_year").agg(
-        F.coalesce(F.sum("observed_c"), F.lit(0.0)).alias("observed_c"),
-        F.coalesce(F.sum("expected_c"), F.lit(0.0)).alias("expected_c"),
+        F.coalesce(exact_sum("observed_c"), F.lit(0.0)).alias("observed_c"),
+        F.coalesce(exact_sum("expected_c"), F.lit(0.0)).alias("expected_c"),
     )
     sir = guarded_ratio("observed_c", "expected_c", cfg.expected_floor)
     return sums.select(
@@ -69,7 +77,7 @@ def composite(ratios: DataFrame, cfg: InfectionConfig = DEFAULT) -> DataFrame:
     return (
         ratios.where(F.col("sir").isNotNull())
         .groupBy("medicare_id", "rolling_year")
-        .agg(F.avg("sir").alias("sir"))
+        .agg((F.sum(F.col("sir").cast(RATIO_SUM_TYPE)).cast("double") / F.count("sir")).alias("sir"))
         .select("medicare_id", "rolling_year", F.lit(cfg.composite_code).alias("metric_code"), "sir")
     )
 

@@ -191,7 +191,11 @@ def attribute_summary(rows: DataFrame, descriptions: DataFrame, facility: str =
         )
     ).where(F.col("code").isNotNull())
     counts = stacked.groupBy("attribute", "code_set", "code").agg(F.count(F.lit(1)).alias("cases"))
-    described = counts.join(broadcast_if_small(descriptions), ["code_set", "code"])
+    described = (
+        counts.join(broadcast_if_small(descriptions), ["code_set", "code"])
+        .groupBy("attribute", "code", "description")
+        .agg(F.sum("cases").alias("cases"))
+    )
     total = F.sum("cases").over(Window.partitionBy("attribute"))
     return described.select(
         F.lit(facility).alias("facility"),

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.functions.columns import guarded_ratio, ratio_display, recode_exact, rolling_year
 from carelake.plans.infections import DEFAULT as HAI_DEFAULT
-from carelake.plans.infections import InfectionConfig
+from carelake.plans.infections import InfectionConfig, exact_sum
 
 # Flags that count as present on admission in the streaming position counts.
 POA_FLAGS = ("Y", "1", "E")
@@ -26,7 +26,7 @@ def hai_sums_stream(hai: DataFrame, cfg: InfectionConfig = HAI_DEFAULT) -> DataF
     ry = rolling_year("year", "quarter_number", cfg.last_year, cfg.last_quarter, cfg.years)
     rows = hai.where(F.col("facility_id").isNotNull() & F.col("measure").isNotNull()).withColumn("rolling_year", ry)
     return rows.where(F.col("rolling_year").isNotNull()).groupBy("facility_id", "measure", "rolling_year").agg(
-        F.sum("observed_c").alias("observed_c"), F.sum("expected_c").alias("expected_c")
+        exact_sum("observed_c").alias("observed_c"), exact_sum("expected_c").alias("expected_c")
     )
 
 

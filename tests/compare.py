@@ -34,6 +34,11 @@ def norm(value):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, norm(v)) for k, v in value.items()))
+    if isinstance(value, str) and len(value) > 12 and value[:1].isdigit():
+        try:
+            return float(f"{float(value):.9g}")
+        except ValueError:
+            return value
     if hasattr(value, "asDict"):
         return norm(value.asDict())
     try:
