@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import map_lookup
 from carelake.functions.dates import (
     age_in_days,
     age_in_years,
@@ -24,7 +23,7 @@ from carelake.functions.dates import (
 from carelake.layout import CANONICAL_LAYOUT, DIAGNOSES, PROCEDURES
 from carelake.operators.profiling import array_profile, duplicate_audit, value_distribution
 from carelake.operators.reshape import unpivot_paired
-from carelake.plans.common import job_dir, table, v
+from carelake.plans.common import job_dir, materialize, table, v
 from carelake.plans.extracts import encounter_input, merge_latest
 from carelake.session import broadcast_if_small
 from carelake.sources.extracts import extract_rows
@@ -365,9 +364,10 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four report tables in the shared folder and reconcile their counts."""
     from carelake.sources.catalog import ReportTables
 
-    rows = _encounter_rows(spark, data_dir)
     base = job_dir(spark, "quality_report_load", data_dir)
-    tables = ReportTables(spark, base)
+    # Parsed once and written to the shared folder: the three report tables read this copy.
+    rows = materialize(_encounter_rows(spark, data_dir), base + "/input")
+    tables = ReportTables(spark, base + "/tables")
     sources = {
         "encounter": encounter_table(rows),
         "diagnosis": diagnosis_table(rows),

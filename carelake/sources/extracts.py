@@ -65,11 +65,11 @@ def parse_with_headers(data_lines: DataFrame, headers: DataFrame, null_tokens=NU
     """
     headers = broadcast_if_small(headers.select("file_name", "n_fields", "field_index"), MAX_BROADCAST_FILES)
     data = data_lines.select("line_id", "file_name", "line_no", split_fields("line").alias("fields"))
+    # Tokens become nulls once per field (its own column, so it is not re-evaluated per slot),
+    # then the fields are gathered by header position.
+    data = data.withColumn("clean", F.transform("fields", lambda f: null_if_token(f, null_tokens)))
     joined = data.join(headers, "file_name")
-    values = F.transform(
-        "field_index",
-        lambda p: F.when(p > 0, null_if_token(F.try_element_at(F.col("fields"), p), null_tokens)),
-    )
+    values = F.transform("field_index", lambda p: F.when(p > 0, F.try_element_at(F.col("clean"), p)))
     return joined.select(
         "line_id",
         "file_name",
