@@ -43,9 +43,14 @@ class UpsertState:
     def path(self, kind: str, batch: int | None = None) -> str:
         return f"{self.dir}/{kind}" if batch is None else f"{self.dir}/{kind}/v={batch}"
 
+    def initialize(self) -> None:
+        """Create the (empty) commit log so that the first batch finds it."""
+        self.spark.createDataFrame([], "v long").write.mode("append").parquet(self.path("commits"))
+
     def committed(self) -> list[int]:
+        """Batches whose state is complete (one small row per micro-batch)."""
         try:
-            rows = self.spark.read.parquet(self.path("commits")).select("v").distinct().collect()
+            rows = self.spark.read.schema("v long").parquet(self.path("commits")).select("v").distinct().collect()
         except AnalysisException:
             return []
         return sorted(int(r["v"]) for r in rows)
@@ -116,6 +121,7 @@ def start_extract_upsert(lines: DataFrame, state_dir: str, checkpoint: str, avai
                          processing_time: str | None = None) -> StreamingQuery:
     """Start the upsert over a streaming DataFrame of delivery lines."""
     state = UpsertState(lines.sparkSession, state_dir)
+    state.initialize()
     writer = lines.writeStream.foreachBatch(state.process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
