@@ -31,16 +31,16 @@ def pivot_slots(
     missing sequences leave null slots and sequences outside 1..``slots``
     are ignored.  Two different rows at one (key, sequence) are an error
     (``on_conflict='error'``) or resolved to the largest row (``'max'``).
-    Exact copies must be removed first; what remains per key is then at most
-    ``slots`` rows unless the data has conflicts, so the per-key collection is
-    bounded.
+    Exact copies collapse inside the aggregate (a set per key, combined
+    map-side), so no separate de-duplication shuffle is needed and what a key
+    collects is at most ``slots`` entries unless the data has conflicts.
     """
-    s = F.col(seq).cast("int")
+    s = F.col(seq).try_cast("int")
     kept = details.where((s >= 1) & (s <= slots)).select(
         *keys, s.alias("__seq"), F.struct(F.col(code).alias("code"), F.col(companion).alias("companion")).alias("__v")
     )
     per_key = kept.groupBy(*keys).agg(
-        F.collect_list(F.struct("__seq", "__v")).alias("__e")
+        F.collect_set(F.struct("__seq", "__v")).alias("__e")
     )
     n_seq = F.size(F.array_distinct(F.transform("__e", lambda e: e["__seq"])))
     if on_conflict == "error":

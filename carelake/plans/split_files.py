@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from carelake.layout import DX_SLOTS, HEADER_COLUMNS, PX_SLOTS, REV_SLOTS
 from carelake.operators.profiling import column_profile, duplicate_audit, value_distribution
-from carelake.operators.relational import left_join_marked
 from carelake.operators.reshape import pivot_slots
 from carelake.plans.common import job_dir, table
 from carelake.plans.quality_report import diagnosis_table, position_counts
@@ -46,9 +45,16 @@ def clean_details(details: DataFrame, seq: str, cap: int) -> DataFrame:
     return details.dropDuplicates().where((s >= 1) & (s <= cap))
 
 
+def account_key() -> Column:
+    """(PROVNUM, PCN) as one struct: equal structs match even when a part is null."""
+    return F.struct(*[F.col(k) for k in KEYS])
+
+
 def detail_slots(details: DataFrame, kind: str, on_conflict: str = "error") -> DataFrame:
+    """One slot array per account, keyed by ``__key``; exact copies collapse in the aggregate."""
     seq, code, comp, cap = DETAILS[kind]
-    return pivot_slots(details.dropDuplicates(), list(KEYS), seq, code, comp, cap, on_conflict).withColumnRenamed(
+    keyed = details.withColumn("__key", account_key())
+    return pivot_slots(keyed, ["__key"], seq, code, comp, cap, on_conflict).withColumnRenamed(
         "slots", f"{kind}_slots"
     )
 
@@ -59,12 +65,13 @@ def assemble(discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame,
 
     Every discharge row, repeated keys included, gets its account's slots;
     details of accounts without a discharge are dropped; keys match null-safe.
+    The joins use the struct key the slot aggregates are partitioned by, so
+    the slot tables are not shuffled a second time.
     """
-    d = clean_discharges(discharges)
+    d = clean_discharges(discharges).withColumn("__key", account_key())
     dx = detail_slots(diagnoses, "DX", on_conflict)
     px = detail_slots(procedures, "PX", on_conflict)
-    j = left_join_marked(d, dx, list(KEYS), marker="__dx")
-    j = left_join_marked(j, px, list(KEYS), marker="__px")
+    j = d.join(dx, "__key", "left").join(px, "__key", "left")
     header = [F.col(c) if c in d.columns else F.lit(None).cast("string") for c in HEADER_COLUMNS]
     dx_vals = []
     for n in range(DX_SLOTS):
