@@ -130,7 +130,9 @@ def extract_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_rejects(_lines(spark, data_dir))
+    """Quarantine data lines whose field count differs from their header into a reject table."""
+    rejects = extract_rejects(_lines(spark, data_dir))
+    return materialize(rejects, job_dir(spark, "extract_field_count_rejects", data_dir) + "/rejects")
 
 
 def extract_line_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
