@@ -11,7 +11,14 @@ from carelake.operators.profiling import (
     value_distribution,
 )
 from carelake.operators.relational import (
+    cap_sequence,
+    cast_columns,
+    conform,
+    count_distinct,
     dedup_rows,
+    distinct_values,
+    drop_null,
+    fill_defaults,
     drop_values,
     head,
     keep_last,
@@ -19,13 +26,26 @@ from carelake.operators.relational import (
     left_join_marked,
     match_audit,
     natural_left_join,
+    project,
+    recode_columns,
     select_periods,
     sort_nulls_last,
     union_by_name,
+    with_constants,
 )
 from carelake.operators.reshape import expand_codes, pivot_slots, unpivot_paired, unpivot_slots
 
 __all__ = [
+    "cap_sequence",
+    "cast_columns",
+    "conform",
+    "count_distinct",
+    "distinct_values",
+    "drop_null",
+    "fill_defaults",
+    "project",
+    "recode_columns",
+    "with_constants",
     "array_profile",
     "column_profile",
     "count_by",

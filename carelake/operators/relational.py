@@ -117,3 +117,67 @@ def sort_nulls_last(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def head(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """First ``n`` rows in a total order, for inspection."""
     return df.orderBy(*[F.asc_nulls_last(k) for k in order]).limit(n)
+
+
+def project(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep and rename columns in one select: ``{old: new}``; other columns are dropped."""
+    return df.select(*[F.col(f"`{old}`").alias(new) for old, new in mapping.items()])
+
+
+def conform(df: DataFrame, columns: Sequence[str], types: Mapping[str, str] | None = None,
+            required: Sequence[str] = ()) -> DataFrame:
+    """Fixed column order; absent columns become typed nulls, extras are dropped.
+
+    Columns listed in ``required`` must exist; their absence fails at plan time.
+    """
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    types = types or {}
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(f"`{c}`") if c in present else F.lit(None)).cast(types.get(c, "string")).alias(c) for c in columns
+    ])
+
+
+def with_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Add or replace columns holding constants."""
+    return df.withColumns({k: F.lit(v) for k, v in values.items()})
+
+
+def drop_null(df: DataFrame, column: str) -> DataFrame:
+    """Remove rows whose ``column`` is null (empty slots)."""
+    return df.where(F.col(column).isNotNull())
+
+
+def cap_sequence(df: DataFrame, seq: str, limit: int, low: int = 1) -> DataFrame:
+    """Keep rows whose integer sequence lies in ``low..limit``; non-integer text is dropped."""
+    s = F.col(seq).try_cast("int")
+    return df.where((s >= low) & (s <= limit))
+
+
+def recode_columns(df: DataFrame, columns: Sequence[str], mapping: Mapping[str, str]) -> DataFrame:
+    """Whole-value recode applied to a family of columns (e.g. POA 'E' to '1')."""
+    return df.replace(dict(mapping), subset=list(columns))
+
+
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replace nulls per column with a default."""
+    return df.fillna(dict(defaults))
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True) -> DataFrame:
+    """Cast text columns; strict fails the query on bad text, lenient gives null."""
+    return df.withColumns({
+        c: (F.col(c).cast(t) if strict else F.col(c).try_cast(t)) for c, t in types.items()
+    })
+
+
+def count_distinct(df: DataFrame, column: str, name: str = "distinct") -> DataFrame:
+    """Exact number of distinct non-null values."""
+    return df.agg(F.count_distinct(column).alias(name))
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of a column, null included."""
+    return df.select(column).distinct()
