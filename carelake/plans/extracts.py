@@ -8,7 +8,7 @@ file name, then file name, then line number).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import is_bad_date_text, parse_date
@@ -24,6 +24,7 @@ from carelake.sources.extracts import (
     extract_rows,
     header_check,
     line_counts,
+    parse_extract_lines,
 )
 
 ORDER = ("__start", "file_name", "line_no")
@@ -126,7 +127,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_rows(_lines(spark, data_dir))
+    """Parsed delivery rows; the number of quarantined lines is observed as ``extract_rejects``."""
+    parsed = parse_extract_lines(_lines(spark, data_dir)).observe(
+        Observation("extract_rejects"),
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(~F.col("fields_ok")).alias("rejected_lines"),
+    )
+    return parsed.where("fields_ok").select("line_id", "file_name", "line_no", "layout_values")
 
 
 def extract_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,14 +171,15 @@ def append_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "append_extracts", data_dir)
     merged = materialize(merge_latest(extract_rows(lines)), base + "/merged")
     write_merged_extract(merged, base + "/extract")
+    materialize(append_ledger(lines, extract_rows(lines)), base + "/ledger")
+    materialize(write_check(spark, base + "/extract", merged.count()), base + "/write_check")
     return merged
 
 
 def append_write_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Written merged file: lines against rows + one header per part file."""
-    merged = append_extracts_job(spark, data_dir)
-    base = job_dir(spark, "append_extracts", data_dir)
-    return write_check(spark, base + "/extract", merged.count())
+    append_extracts_job(spark, data_dir)
+    return spark.read.parquet(job_dir(spark, "append_extracts", data_dir) + "/write_check")
 
 
 def append_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -374,4 +374,9 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "procedure": procedure_table(rows),
         "physician": physician_table(table(spark, data_dir, "physicians")),
     }
-    return tables.reload(sources)
+    ledger = tables.reload(sources)
+    descriptions = code_descriptions(spark, table(spark, data_dir, "reference_codes"))
+    materialize(attribute_summary(rows, descriptions), base + "/attribute_summary")
+    delivered = extract_rows(table(spark, data_dir, "extract_lines"))
+    materialize(duplicate_audit(delivered, [v("PROVNUM"), v("PCN")], [F.col("layout_values")]), base + "/duplicate_audit")
+    return ledger

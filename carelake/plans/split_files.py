@@ -193,8 +193,11 @@ def assemble_split_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from carelake.plans.common import materialize
 
     base = job_dir(spark, "assemble_split_files", data_dir)
-    rows = materialize(assemble(*_split(spark, data_dir)), base + "/rows")
+    files = _split(spark, data_dir)
+    rows = materialize(assemble(*files), base + "/rows")
     write_delimited(rows.select(*layout_columns()), base + "/extract")
+    materialize(detail_coverage(*files), base + "/coverage")
+    materialize(split_duplicate_audit(*files), base + "/duplicate_audit")
     return rows
 
 
