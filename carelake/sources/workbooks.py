@@ -131,12 +131,25 @@ def sheet_frame(content: bytes, schema: StructType, sheet: str | None = None,
     return pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
 
+def _ship_with_tasks() -> None:
+    """Send this module's decoding functions to the Python workers by value.
+
+    Workers then need only the standard library and pandas, not this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def read_workbooks(spark: SparkSession, path: str, schema: StructType | str, sheet: str | None = None,
                    header_map: Mapping[str, str] | None = None, glob: str = "*.xlsx") -> DataFrame:
     """Rows of a named (or the first) sheet of every workbook under ``path``, plus ``source_file``."""
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
     out_schema = StructType(list(schema.fields) + [StructField("source_file", StringType())])
+    _ship_with_tasks()
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
