@@ -31,28 +31,26 @@ def pivot_slots(
     missing sequences leave null slots and sequences outside 1..``slots``
     are ignored.  Two different rows at one (key, sequence) are an error
     (``on_conflict='error'``) or resolved to the largest row (``'max'``).
-    Exact copies collapse inside the aggregate (a set per key, combined
-    map-side), so no separate de-duplication shuffle is needed and what a key
-    collects is at most ``slots`` entries unless the data has conflicts.
+
+    Two bounded aggregates, both combined map-side: per (key, sequence) the
+    smallest and largest row (exact copies collapse, conflicts show as
+    smallest != largest), then per key at most ``slots`` entries.  No key ever
+    collects more than ``slots`` values, however many lines it has.
     """
     s = F.col(seq).try_cast("int")
     kept = details.where((s >= 1) & (s <= slots)).select(
         *keys, s.alias("__seq"), F.struct(F.col(code).alias("code"), F.col(companion).alias("companion")).alias("__v")
     )
-    per_key = kept.groupBy(*keys).agg(
-        F.collect_set(F.struct("__seq", "__v")).alias("__e")
-    )
-    n_seq = F.size(F.array_distinct(F.transform("__e", lambda e: e["__seq"])))
+    per_seq = kept.groupBy(*keys, "__seq").agg(F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
+    per_key = per_seq.groupBy(*keys).agg(F.collect_list(F.struct("__seq", "__lo", "__hi")).alias("__e"))
+    conflict = F.exists("__e", lambda e: ~e["__lo"].eqNullSafe(e["__hi"]))
+    pick = "__hi" if on_conflict == "max" else "__lo"
+    entries = F.col("__e")
     if on_conflict == "error":
-        entries = F.when(
-            n_seq != F.size("__e"),
-            F.raise_error(F.lit("two different detail rows share one sequence")),
-        ).otherwise(F.col("__e"))
-    else:
-        entries = F.col("__e")
+        entries = F.when(conflict, F.raise_error(F.lit("two different detail rows share one sequence"))).otherwise(entries)
     slot_array = F.transform(
         F.sequence(F.lit(1), F.lit(slots)),
-        lambda k: F.array_max(F.transform(F.filter(entries, lambda e: e["__seq"] == k), lambda e: e["__v"])),
+        lambda k: F.get(F.filter(entries, lambda e: e["__seq"] == k), 0)[pick],
     )
     return per_key.select(*keys, slot_array.alias("slots"))
 
