@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import is_bad_date_text, parse_date
-from carelake.layout import DATE_COLUMNS, POS
+from carelake.layout import DATE_COLUMNS
 from carelake.operators.profiling import date_summary
 from carelake.operators.relational import keep_last
 from carelake.plans.common import job_dir, materialize, table, v
@@ -186,22 +186,3 @@ def append_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     return append_ledger(lines, extract_rows(lines))
 
-
-__all__ = [
-    "POS",
-    "append_extracts_job",
-    "append_ledger",
-    "append_ledger_job",
-    "approx_discharge_quartiles_job",
-    "approx_quartiles",
-    "bad_date_fields",
-    "delivery_steps",
-    "encounter_input",
-    "extract_bad_date_rows_job",
-    "extract_date_summary_job",
-    "extract_header_check_job",
-    "extract_line_counts_job",
-    "extract_rows_job",
-    "merge_latest",
-    "write_merged_extract",
-]

@@ -6,7 +6,6 @@ import zipfile
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from carelake.layout import CANONICAL_LAYOUT, LEGACY_POSITIONS, NULL_TOKENS, POS
