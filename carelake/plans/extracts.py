@@ -169,9 +169,14 @@ def append_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries, write the merged '|' file and return the merged rows."""
     lines = _lines(spark, data_dir)
     base = job_dir(spark, "append_extracts", data_dir)
-    merged = materialize(merge_latest(extract_rows(lines)), base + "/merged")
+    # Parsed once for both the merge and its ledger; a lost block is recomputed from the lines.
+    rows = extract_rows(lines).persist()
+    try:
+        merged = materialize(merge_latest(rows), base + "/merged")
+        materialize(append_ledger(lines, rows), base + "/ledger")
+    finally:
+        rows.unpersist()
     write_merged_extract(merged, base + "/extract")
-    materialize(append_ledger(lines, extract_rows(lines)), base + "/ledger")
     materialize(write_check(spark, base + "/extract", merged.count()), base + "/write_check")
     return merged
 

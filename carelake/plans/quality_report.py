@@ -365,8 +365,14 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from carelake.sources.catalog import ReportTables
 
     base = job_dir(spark, "quality_report_load", data_dir)
-    # Parsed once and written to the shared folder: the three report tables read this copy.
-    rows = materialize(_encounter_rows(spark, data_dir), base + "/input")
+    delivered = extract_rows(table(spark, data_dir, "extract_lines")).persist()
+    try:
+        # Parsed once and written to the shared folder: the three report tables read this copy.
+        rows = materialize(encounter_input(delivered), base + "/input")
+        audit = duplicate_audit(delivered, [v("PROVNUM"), v("PCN")], [F.col("layout_values")])
+        materialize(audit, base + "/duplicate_audit")
+    finally:
+        delivered.unpersist()
     tables = ReportTables(spark, base + "/tables")
     sources = {
         "encounter": encounter_table(rows),
@@ -377,6 +383,4 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = tables.reload(sources)
     descriptions = code_descriptions(spark, table(spark, data_dir, "reference_codes"))
     materialize(attribute_summary(rows, descriptions), base + "/attribute_summary")
-    delivered = extract_rows(table(spark, data_dir, "extract_lines"))
-    materialize(duplicate_audit(delivered, [v("PROVNUM"), v("PCN")], [F.col("layout_values")]), base + "/duplicate_audit")
     return ledger
