@@ -85,14 +85,20 @@ def duplicate_audit(df: DataFrame, keys: Sequence[str | Column], full: Sequence[
                     key_name: str = "key_duplicates") -> DataFrame:
     """rows, key duplicates (rows - distinct keys), full duplicates, rows left after exact-copy removal.
 
-    Keys are compared as a struct, so nulls compare equal.
+    Two chained aggregates, both combined map-side: distinct whole rows with
+    their multiplicity, then distinct keys over those (a key is distinct over
+    rows exactly when it is distinct over distinct rows).  Nulls group
+    together, so they compare equal.  ``keys`` may be expressions over the
+    ``full`` columns.
     """
-    kcols = [F.col(k) if isinstance(k, str) else k for k in keys]
     fcols = [F.col(c) if isinstance(c, str) else c for c in (full or df.columns)]
-    agg = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*kcols)).alias("__k"),
-        F.count_distinct(F.struct(*fcols)).alias("__f"),
+    kcols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    whole = df.groupBy(*fcols).agg(F.count(F.lit(1)).alias("__n"))
+    per_key = whole.groupBy(*kcols).agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__v"))
+    agg = per_key.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("__k"),
+        F.coalesce(F.sum("__v"), F.lit(0)).cast("long").alias("__f"),
     )
     return agg.select(
         "rows",
