@@ -217,3 +217,31 @@ SELECT facility_name, metric_code, rolling_year, sir,
   CASE WHEN metric_code = 'I' THEN CAST(sir AS VARCHAR) ELSE {_DISPLAY_EXPR} END AS sir_display,
   expected_sir, observed_c, expected_c FROM card
 WHERE metric_code IN {_in(HAI.codes)}"""
+
+_REPORTS = ("dashboard_2x2", "trend_table", "current_four_quarters", "current_quarter", "facility_quarters",
+            "infection_scorecard", "facility") + tuple(f"hai_{c}" for c in HAI.codes)
+_REPORT_LIST = "[" + ", ".join(_q(r) for r in _REPORTS) + "]"
+
+REPORT_FANOUT_SQL = f"""
+WITH roster AS (SELECT DISTINCT facility_name FROM ({PREPARE_METRICS_SQL})),
+counts AS (
+  SELECT 'dashboard_2x2' AS report, facility_name, count(*) AS n FROM ({DASHBOARD_2X2_SQL}) GROUP BY ALL
+  UNION ALL SELECT 'trend_table', facility_name, count(*) FROM ({TREND_TABLE_SQL}) GROUP BY ALL
+  UNION ALL SELECT 'current_four_quarters', facility_name, count(*) FROM ({CURRENT_FOUR_QUARTERS_SQL}) GROUP BY ALL
+  UNION ALL SELECT 'current_quarter', facility_name, count(*) FROM ({CURRENT_QUARTER_SQL}) GROUP BY ALL
+  UNION ALL SELECT 'facility_quarters', facility_name, count(*) FROM ({FACILITY_QUARTERS_SQL}) GROUP BY ALL
+  UNION ALL SELECT 'infection_scorecard', facility_name, count(*) FROM ({INFECTION_SCORECARD_SQL}) GROUP BY ALL
+  UNION ALL SELECT 'facility', facility_name, count(*) FROM facilities GROUP BY ALL
+  UNION ALL SELECT 'hai_' || metric_code, facility_name, count(*) FROM ({HAI_SLICES_SQL}) GROUP BY ALL
+),
+grid AS (SELECT r.facility_name, unnest({_REPORT_LIST}) AS report FROM roster r)
+SELECT g.facility_name, g.report, CAST(coalesce(c.n, 0) AS BIGINT) AS rows
+FROM grid g LEFT JOIN counts c ON g.facility_name = c.facility_name AND g.report = c.report
+"""
+
+REPORT_MANIFEST_SQL = f"""
+WITH f AS ({REPORT_FANOUT_SQL})
+SELECT facility_name, count(*) AS reports, count(*) FILTER (WHERE rows = 0) AS empty_reports,
+  CAST(sum(rows) AS BIGINT) AS total_rows
+FROM f GROUP BY facility_name
+"""

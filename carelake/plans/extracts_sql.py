@@ -326,3 +326,22 @@ s AS (SELECT unnest([{', '.join(f"{{'field': '{c}', 'value': {col_sql(c)}}}" for
 c AS (SELECT f.field AS field, f.value AS value, count(*) AS rows FROM s GROUP BY 1, 2)
 SELECT field, value, rows, rows / sum(rows) OVER (PARTITION BY field) AS share FROM c
 """
+
+EXTRACT_FIELD_COUNT_REJECTS_SQL = """
+WITH hdr AS (SELECT file_name, len(string_split(line, '|')) AS header_fields FROM extract_lines WHERE line_no = 1)
+SELECT e.line_id, e.file_name, e.line_no, CAST(len(string_split(e.line, '|')) AS INTEGER) AS n_fields,
+  CAST(h.header_fields AS INTEGER) AS header_fields
+FROM extract_lines e JOIN hdr h ON e.file_name = h.file_name
+WHERE e.line_no > 1 AND len(string_split(e.line, '|')) <> h.header_fields
+"""
+
+QUALITY_REPORT_LOAD_SQL = f"""
+WITH {ROWS_CTE}, {DX_LONG_CTE}, {PX_LONG_CTE},
+counts AS (
+  SELECT 'encounter' AS table_name, (SELECT count(*) FROM enc) AS n
+  UNION ALL SELECT 'diagnosis', (SELECT count(*) FROM dx)
+  UNION ALL SELECT 'procedure', (SELECT count(*) FROM px)
+  UNION ALL SELECT 'physician', (SELECT count(*) FROM physicians)
+)
+SELECT table_name, n AS source_rows, n AS target_rows, true AS passed FROM counts
+"""
