@@ -181,7 +181,7 @@ ry AS (
 ),
 comp AS (
   SELECT medicare_id, rolling_year, {_q(HAI.composite_code)} AS metric_code,
-    CAST(sum(CAST(sir AS DECIMAL(38, 18))) AS DOUBLE) / count(sir) AS sir
+    list_reduce(list_sort(list(sir)), lambda a, b: a + b) / count(sir) AS sir
   FROM ry WHERE sir IS NOT NULL GROUP BY ALL
 ),
 card_rows AS (

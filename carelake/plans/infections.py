@@ -38,7 +38,6 @@ class InfectionConfig:
 DEFAULT = InfectionConfig()
 # Counts are summed as decimals: exact, and the same whatever order rows arrive in.
 SUM_TYPE = "decimal(38,12)"
-RATIO_SUM_TYPE = "decimal(38,18)"
 SCORECARD_COLUMNS = ("medicare_id", "facility_name", "facility_abbreviation", "metric_code", "metric_description",
                      "rolling_year", "sir", "sir_display", "expected_sir", "observed_c", "expected_c")
 
@@ -73,12 +72,23 @@ def rolling_year_sums(hai: DataFrame, cfg: InfectionConfig = DEFAULT) -> DataFra
 
 
 def composite(ratios: DataFrame, cfg: InfectionConfig = DEFAULT) -> DataFrame:
-    """Unweighted mean of the valid ratios per facility-year; no row when none is valid."""
+    """Unweighted mean of the valid ratios per facility-year; no row when none is valid.
+
+    A facility-year has one ratio per measure, so its ratios are collected
+    (a handful of values) and added in ascending order: the mean is then the
+    same double whatever order the rows arrived in.
+    """
+    vals = F.array_sort(F.collect_list("sir"))
     return (
         ratios.where(F.col("sir").isNotNull())
         .groupBy("medicare_id", "rolling_year")
-        .agg((F.sum(F.col("sir").cast(RATIO_SUM_TYPE)).cast("double") / F.count("sir")).alias("sir"))
-        .select("medicare_id", "rolling_year", F.lit(cfg.composite_code).alias("metric_code"), "sir")
+        .agg(vals.alias("__v"))
+        .select(
+            "medicare_id",
+            "rolling_year",
+            F.lit(cfg.composite_code).alias("metric_code"),
+            (F.aggregate("__v", F.lit(0.0), lambda acc, x: acc + x) / F.size("__v")).alias("sir"),
+        )
     )
 
 
