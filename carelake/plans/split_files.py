@@ -16,7 +16,7 @@ from carelake.operators.profiling import column_profile, duplicate_audit, value_
 from carelake.operators.reshape import pivot_slots
 from carelake.plans.common import job_dir, table
 from carelake.plans.quality_report import diagnosis_table, position_counts
-from carelake.sources.delimited import layout_columns, write_delimited
+from carelake.sources.delimited import layout_columns, write_check, write_delimited
 
 KEYS = ("PROVNUM", "PCN")
 # Defaults for missing discharge codes.
@@ -196,11 +196,18 @@ def assemble_split_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _split(spark, data_dir)
     rows = materialize(assemble(*files), base + "/rows")
     write_delimited(rows.select(*layout_columns()), base + "/extract")
+    materialize(write_check(spark, base + "/extract", rows.count()), base + "/write_check")
     materialize(detail_coverage(*files), base + "/coverage")
     materialize(split_duplicate_audit(*files), base + "/duplicate_audit")
     return rows
 
 
+def split_write_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written assembled extract: lines against rows + one header per part file."""
+    assemble_split_files_job(spark, data_dir)
+    return spark.read.parquet(job_dir(spark, "assemble_split_files", data_dir) + "/write_check")
+
+
 def split_detail_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail_coverage(*_split(spark, data_dir))
 

@@ -167,6 +167,15 @@ def test_written_extract_has_one_header_per_part(spark, sf001):
     assert back.select("PCN").distinct().count() == merged.count()
 
 
+def test_assembled_and_converted_files_have_one_header_per_part(spark, sf001):
+    from carelake.plans import legacy as L2
+
+    split = S.split_write_check_job(spark, sf001).first()
+    legacy = L2.legacy_write_check_job(spark, sf001).first()
+    assert split["passed"] and split["rows"] == S.assemble_split_files_job(spark, sf001).count()
+    assert legacy["passed"] and legacy["rows"] == L2.convert_legacy_layout_job(spark, sf001).count()
+
+
 def _xlsx_with_shared_strings():
     """A made-up workbook written by hand: shared strings, a sparse cell and a number."""
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
