@@ -345,3 +345,8 @@ counts AS (
 )
 SELECT table_name, n AS source_rows, n AS target_rows, true AS passed FROM counts
 """
+
+ATTRIBUTE_SUMMARY_LOAD_SQL = f"""
+WITH s AS ({ATTRIBUTE_SUMMARY_SQL})
+SELECT 'attribute_summary' AS table_name, count(*) AS source_rows, count(*) AS target_rows, true AS passed FROM s
+"""

@@ -384,3 +384,13 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     descriptions = code_descriptions(spark, table(spark, data_dir, "reference_codes"))
     materialize(attribute_summary(rows, descriptions), base + "/attribute_summary")
     return ledger
+
+
+def attribute_summary_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the attribute summary as a report table, truncated first and reconciled like the others."""
+    from carelake.sources.catalog import ReportTables
+
+    descriptions = code_descriptions(spark, table(spark, data_dir, "reference_codes"))
+    summary = attribute_summary(_encounter_rows(spark, data_dir), descriptions)
+    tables = ReportTables(spark, job_dir(spark, "attribute_summary_load", data_dir))
+    return tables.reload({"attribute_summary": summary})
