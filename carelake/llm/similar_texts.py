@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
@@ -30,6 +30,8 @@ MAX_RANKED_GRAMS = 1_000_000
 MIN_RANKED_COUNT = 12
 # The overlap is counted in 2 ** FRAGMENT_BITS fragments of the gram order.
 FRAGMENT_BITS = 2
+# Parts of a shape hold between half this number of grams and this number, so that chance differences show.
+_GRAMS_PER_PART = 12
 _BATCH_GRAMS = 2_000_000
 _LAST_ID = (1 << 63) - 1
 
@@ -46,20 +48,52 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def gram_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_key, n_shingles and ``node``, which is equal for equal sets (else null)."""
+    """Per row of ``docs``: doc_id, text_key, n_shingles, ``node``, which is equal for equal sets (else null), and shape.
+
+    The shape tells how many grams lie in each of 2 ** level equal parts of the order by hash; the coarse shape
+    does so for half as many parts.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, levels, shapes, coarse = [], [], [], [], []
             for _, _, found in _sets(iter([batch]), words):
+                level = max(3, (len(found) // _GRAMS_PER_PART).bit_length())
+                shape = np.bincount((found >> np.uint64(64 - level)).view(np.int64), minlength=1 << level).clip(max=10_000)
                 sizes.append(len(found))
                 nodes.append(int(set_hash(found).view(np.int64)) if len(found) else None)
+                levels.append(level)
+                shapes.append(shape.astype(np.int16))
+                coarse.append(shape.reshape(-1, 2).sum(1).astype(np.int16))
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int16()), pa.list_(pa.int16())]
+            made = [pa.array(x, k) for x, k in zip((sizes, nodes, levels, shapes, coarse), kinds)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
-                ["doc_id", "text_key", "n_shingles", "node"],
+                [batch.column("doc_id"), batch.column("text_key"), *made],
+                ["doc_id", "text_key", "n_shingles", "node", "level", "shape", "coarse"],
             )
 
-    return docs.mapInArrow(each, "doc_id long, text_key long, n_shingles long, node long")
+    return docs.mapInArrow(
+        each, "doc_id long, text_key long, n_shingles long, node long, level int, shape array<short>, coarse array<short>"
+    )
+
+
+def _possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` that their shapes don't rule out: sets that are alike have few grams apart in every part."""
+    sides = [nodes.select(F.col("node").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("n", "level", "shape", "coarse")]) for s in "ab"]
+
+    def apart(x: str, y: str) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: F.abs(p - q).cast("int")), F.lit(0), lambda s, v: s + v)
+
+    least = (
+        F.when(F.col("level_a") == F.col("level_b"), apart("shape_a", "shape_b"))
+        .when(F.col("level_a") == F.col("level_b") + 1, apart("coarse_a", "shape_b"))
+        .when(F.col("level_a") + 1 == F.col("level_b"), apart("shape_a", "coarse_b")).otherwise(0)
+    )
+    return (
+        pairs.join(sides[0], "a").join(sides[1], "b")
+        .where(least * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+        .select("a", "b", "n_a", "n_b")
+    )
 
 
 def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +141,10 @@ def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def prefix_grams(docs: DataFrame, words: int, percent: int, ranked: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(gram, node) for the first grams of every set in the global order; sets that reach the threshold share one."""
+    """(gram, node, place) for the first grams of every set in the global order.
+
+    Sets that reach the threshold share one of them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranked)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,9 +153,9 @@ def prefix_grams(docs: DataFrame, words: int, percent: int, ranked: tuple[np.nda
         keys, nodes, sizes, total = [], [], [], 0
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [_long(np.concatenate(keys)), _long(np.repeat(np.array(nodes, np.uint64), sizes))], ["gram", "node"]
-            )
+            places = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+            owners = np.repeat(np.array(nodes, np.uint64), sizes)
+            return pa.RecordBatch.from_arrays([_long(np.concatenate(keys)), _long(owners), pa.array(places)], ["gram", "node", "place"])
 
         for _, _, found in _sets(batches, words):
             if not len(found) or (node := int(set_hash(found))) in seen:
@@ -140,19 +177,19 @@ def prefix_grams(docs: DataFrame, words: int, percent: int, ranked: tuple[np.nda
         if keys:
             yield out()
 
-    return docs.select("text").mapInArrow(each, "gram long, node long")
+    return docs.select("text").mapInArrow(each, "gram long, node long, place int")
 
 
 def _fragments(docs: DataFrame, words: int) -> DataFrame:
-    """(node, fragment, part, n): the set of every text, cut along the gram order."""
+    """(node, fragment, part): the set of every text, cut along the gram order."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, places, parts, sizes, total = [], [], [], [], 0
+        nodes, places, parts, total = [], [], [], 0
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [_long(np.array(nodes, np.uint64)), pa.array(places, pa.int32()), pa.array(parts, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
-                ["node", "fragment", "part", "n"],
+                [_long(np.array(nodes, np.uint64)), pa.array(places, pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
+                ["node", "fragment", "part"],
             )
 
         for _, _, found in _sets(batches, words):
@@ -164,37 +201,46 @@ def _fragments(docs: DataFrame, words: int) -> DataFrame:
                 nodes.append(node)
                 places.append(i)
                 parts.append(part)
-                sizes.append(len(found))
             total += len(found)
             if total > 200_000:
                 yield out()
-                nodes, places, parts, sizes, total = [], [], [], [], 0
+                nodes, places, parts, total = [], [], [], 0
         if nodes:
             yield out()
 
-    return docs.select("text").mapInArrow(each, "node long, fragment int, part array<long>, n long")
+    return docs.select("text").mapInArrow(each, "node long, fragment int, part array<long>")
 
 
-def linked_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def linked_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) of nodes whose Jaccard similarity is at least ``percent`` / 100."""
+    pairs = _possible_pairs(pairs, nodes, percent).checkpoint()
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     # One text stands for all that have the same set.
-    keys = sets.join(wanted, "node").groupBy("node").agg(F.min("text_key").alias("text_key")).select("text_key").checkpoint()
+    keys = nodes.join(wanted, "node").select("text_key").checkpoint()
     parts = _fragments(docs.join(broadcast_if_small(keys, 2_000_000), "text_key", "left_semi"), words)
-    parts = parts.groupBy("node", "fragment").agg(F.first("part").alias("part"), F.first("n").alias("n")).checkpoint()
-    left = parts.select(F.col("node").alias("a"), "fragment", F.col("part").alias("part_a"), F.col("n").alias("n_a"))
-    right = parts.select(F.col("node").alias("b"), "fragment", F.col("part").alias("part_b"), F.col("n").alias("n_b"))
+    parts = parts.groupBy("node", "fragment").agg(F.first("part").alias("part"))
+    fragments = F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))).alias("fragment")
     counted = (
-        pairs.join(left, "a").join(right, ["b", "fragment"])
-        .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        pairs.select("*", fragments).join(parts.select(F.col("node").alias("a"), "fragment", F.col("part").alias("part_a")), ["a", "fragment"])
+        .join(parts.select(F.col("node").alias("b"), "fragment", F.col("part").alias("part_b")), ["b", "fragment"])
         .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("common"))
     )
     return (
-        counted.groupBy("a", "b").agg(F.sum("common").alias("common"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
+        counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
         .where(F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent).select("a", "b")
     )
 
 
+def _near(place_a: str, place_b: str, n_a: str, n_b: str, percent: int) -> Column:
+    """Whether two sets can reach the threshold if the gram at these places is the first that they share.
+
+    The grams before it are in one set only, which bounds the overlap.
+    """
+    n, m, i, j = F.col(n_a), F.col(n_b), F.col(place_a), F.col(place_b)
+    common = F.least(n - i, m - j)
+    return common * (100 + percent) >= (n + m) * percent
+
+
 def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose sets of word grams are alike, directly or through others.
 
@@ -208,27 +254,36 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     sets = gram_sets(docs, words).checkpoint()
+    nodes = sets.where("node is not null").groupBy("node").agg(
+        F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"),
+        *[F.first(c).alias(c) for c in ("level", "shape", "coarse")],
+    ).checkpoint()
     keys = prefix_grams(docs, words, percent, frequent_grams(docs, words))
-    shared = keys.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").select("gram", "a").checkpoint()
-    # The first texts of each gram, in its own table so that a gram with very many texts can be split in this join.
-    met = keys.join(shared, "gram").distinct().checkpoint()
-    first = met.where("a != node").select("a", F.col("node").alias("b")).distinct().checkpoint()
-    edges = linked_pairs(docs, sets, first, words, percent).checkpoint()
+    shared = keys.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").select("gram").checkpoint()
+    # The repeated grams have their own table, so that one with very many texts can be split in this join.
+    met = keys.join(shared, "gram").distinct().join(nodes.select("node", "n"), "node").checkpoint()
+    # The text with the fewest grams before the common one is most like the others.
+    chosen = met.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("other"))
+    first = (
+        met.join(chosen, "gram").where("node != other.node").select("node", "place", "n", "other")
+        .where(_near("place", "other.place", "n", "other.n", percent))
+        .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct().checkpoint()
+    )
+    edges = linked_pairs(docs, nodes, first, words, percent).checkpoint()
     labels = connected_components(edges)
 
-    labelled = met.select("gram", "node").join(labels, "node", "left").select("gram", "node", F.coalesce("label", "node").alias("label"))
+    labelled = met.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = labelled.groupBy("gram").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi").select("gram").checkpoint()
-    sizes = sets.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"))
-    apart = labelled.join(mixed, "gram").join(sizes, "node").checkpoint()
+    apart = labelled.join(mixed, "gram").checkpoint()
     one, two = apart.alias("one"), apart.alias("two")
     across = (
-        one.join(two, (F.col("one.gram") == F.col("two.gram")) & (F.col("one.label") != F.col("two.label")) & (F.col("one.node") < F.col("two.node")))
-        .where("least(one.n, two.n) * 100 >= greatest(one.n, two.n) * " + str(percent))
+        one.join(two, (F.col("one.gram") == F.col("two.gram")) & (F.col("one.label") != F.col("two.label")) & (F.col("one.node") < F.col("two.node"))
+                 & _near("one.place", "two.place", "one.n", "two.n", percent))
         .select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti").checkpoint()
     )
     if not across.isEmpty():
-        more = linked_pairs(docs, sets, across, words, percent).checkpoint()
+        more = linked_pairs(docs, nodes, across, words, percent).checkpoint()
         if not more.isEmpty():
             labels = connected_components(edges.union(more))
 
