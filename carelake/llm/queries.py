@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import contamination, pieces, quality, repeated_lines, similar_texts
+from carelake.llm import (
+    contamination,
+    language,
+    page_text,
+    pieces,
+    quality,
+    repeated_lines,
+    secret_scan,
+    similar_texts,
+    token_lengths,
+    vector_search,
+)
 from carelake.session import read_table
 
 GOOD_SCORE = 0.7
@@ -33,12 +44,16 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.encode_texts(read_table(spark, data_dir, "documents"), piece_model())
 
 
-def piece_model(folder: str | None = None) -> bytes:
-    """The SentencePiece model of the tokenizer folder, TOKENIZER_DIR by default."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A file of the tokenizer folder, TOKENIZER_DIR by default."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def piece_model() -> bytes:
+    return tokenizer_file("piece_bpe_32k.model")
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item found."""
     return contamination.find_contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -52,3 +67,36 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word sequences."""
     return similar_texts.similar_text_groups(read_table(spark, data_dir, "documents"), words=4, percent=85).select("doc_id", "n_shingles", "component_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def context_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of all documents that every context limit keeps."""
+    lengths = token_lengths.encoded_lengths(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return token_lengths.context_limit_totals(lengths)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth one, in steps of 1/64 per component."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    finite = F.forall("x", lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False)))
+    rows = rows.where(finite).select("vec_id", F.transform("x", lambda v: F.floor(v * 64)).alias("vector"))
+    return vector_search.top_inner_products(rows, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of secrets in every document."""
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from documents that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.fit_language_model(docs, ~held_out())
+    return language.predict_languages(docs, model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )
