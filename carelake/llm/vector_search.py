@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 PIVOTS = 16
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
-# Candidates that a query evaluates at a time.
+# Candidates that a query evaluates first; every further step takes four times as many.
 _STEP = 256
 
 
@@ -34,20 +34,20 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def _best(query: int, vector: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the k best candidates, ties to the smaller id."""
     left = np.flatnonzero(ids != query)
-    kept, scores, least = left[:0], np.empty(0), -np.inf
+    kept, scores, step = left[:0], np.empty(0), _STEP
     while len(left):
-        if len(left) > _STEP:
-            parted = left[np.argpartition(-bounds[left], _STEP)]
-            now, left = parted[:_STEP], parted[_STEP:]
+        if len(left) > step:
+            parted = left[np.argpartition(-bounds[left], step)]
+            now, left = parted[:step], parted[step:]
         else:
             now, left = left, left[:0]
+        step *= 4
         kept = np.concatenate([kept, now])
         scores = np.concatenate([scores, vectors[now] @ vector])
         order = np.lexsort((ids[kept], -scores))[:k]
         kept, scores = kept[order], scores[order]
         if len(kept) == k:
-            least = scores[-1]
-            left = left[bounds[left] >= least]
+            left = left[bounds[left] >= scores[-1]]
     return ids[kept], scores
 
 
@@ -85,12 +85,13 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         if left.num_rows and right.num_rows:
             ids, points = left.column("id").to_numpy(), _matrix(left, "point")
             fixed = np.array(pivots[points.shape[1]], np.float64)
-            far, norms = _distances(points, fixed).T.copy(), (points**2).sum(1)
+            far, norms = _distances(points, fixed).T.astype(np.float32), (points**2).sum(1)
             asked = _matrix(right, "asked")
             for query, vector, distances in zip(right.column("query_id").to_numpy(), asked, _distances(asked, fixed)):
-                apart = np.abs(far - distances[:, None]).max(0)
-                # Scores are whole numbers, so half a unit covers rounding.
-                bounds = (norms + vector @ vector - apart**2) / 2 + 0.5
+                apart = np.abs(far - distances[:, None].astype(np.float32)).max(0)
+                total = norms + vector @ vector
+                # The bound is raised by more than rounding can take from it.
+                bounds = (total - apart**2) / 2 + 1e-5 * total + 0.5
                 best, scores = _best(query, vector, ids, points, bounds, k)
                 found.append((np.full(len(best), query), best, scores.astype(np.int64)))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
