@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 PIVOTS = 16
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
-# Candidates that a query evaluates first; every further step takes four times as many.
+# Candidates that a query evaluates first; every further step takes sixteen times as many.
 _STEP = 256
 
 
@@ -34,20 +34,24 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def _best(query: int, vector: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the k best candidates, ties to the smaller id."""
     left = np.flatnonzero(ids != query)
-    kept, scores, step = left[:0], np.empty(0), _STEP
+    kept, scores, step, least = left[:0], np.empty(0), _STEP, -np.inf
     while len(left):
         if len(left) > step:
             parted = left[np.argpartition(-bounds[left], step)]
             now, left = parted[:step], parted[step:]
         else:
             now, left = left, left[:0]
-        step *= 4
-        kept = np.concatenate([kept, now])
-        scores = np.concatenate([scores, vectors[now] @ vector])
+        step *= 16
+        # Picking rows costs more than multiplying all of them once many are asked for.
+        fresh = vectors[now] @ vector if 8 * len(now) < len(ids) else (vectors @ vector)[now]
+        good = fresh >= least
+        kept = np.concatenate([kept, now[good]])
+        scores = np.concatenate([scores, fresh[good]])
         order = np.lexsort((ids[kept], -scores))[:k]
         kept, scores = kept[order], scores[order]
         if len(kept) == k:
-            left = left[bounds[left] >= scores[-1]]
+            least = scores[-1]
+            left = left[bounds[left] >= least]
     return ids[kept], scores
 
 
@@ -86,9 +90,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
             ids, points = left.column("id").to_numpy(), _matrix(left, "point")
             fixed = np.array(pivots[points.shape[1]], np.float64)
             far, norms = _distances(points, fixed).T.astype(np.float32), (points**2).sum(1)
+            gaps = np.empty_like(far)
             asked = _matrix(right, "asked")
             for query, vector, distances in zip(right.column("query_id").to_numpy(), asked, _distances(asked, fixed)):
-                apart = np.abs(far - distances[:, None].astype(np.float32)).max(0)
+                np.subtract(far, distances[:, None].astype(np.float32), out=gaps)
+                apart = np.abs(gaps, out=gaps).max(0)
                 total = norms + vector @ vector
                 # The bound is raised by more than rounding can take from it.
                 bounds = (total - apart**2) / 2 + 1e-5 * total + 0.5
