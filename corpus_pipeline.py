@@ -31,8 +31,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject; all of them if there are no labels to learn from."""
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"), ~queries.held_out())
+    if not model.weights:
+        return docs
     return _without(docs, quality.score_quality(docs, model).where(F.col("score") < queries.GOOD_SCORE))
 
 
