@@ -6,6 +6,7 @@ from carelake.functions.columns import (
     guarded_ratio,
     map_lookup,
     null_if_token,
+    plain_number,
     per_case_average,
     ratio_display,
     recode_exact,
@@ -35,6 +36,7 @@ __all__ = [
     "length_of_stay",
     "map_lookup",
     "null_if_token",
+    "plain_number",
     "parse_date",
     "per_case_average",
     "ratio_display",

@@ -24,6 +24,12 @@ def null_if_token(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> Colum
     return F.when((c == "") | c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
 
 
+def plain_number(c: str | Column) -> Column:
+    """Text as a double; null unless it is a plain decimal number (no type suffix, NaN or infinity)."""
+    c = _col(c)
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
+
+
 def recode_exact(c: str | Column, mapping: Mapping[str, str]) -> Column:
     """Whole-value recode; values not in ``mapping`` (and nulls) pass through."""
     c = _col(c)
@@ -85,12 +91,13 @@ def rolling_year(
 
     The block that ends with the last quarter is ``Year {years}``, the one
     before it ``Year {years - 1}`` and so on; quarters outside the
-    ``4 * years`` quarters give null.  Blocks do not overlap.
+    ``4 * years`` quarters, or not from 1 to 4, give null.  Blocks do not overlap.
     """
     idx = _col(year).cast("int") * 4 + _col(quarter).cast("int") - 1
     back = F.lit(last_year * 4 + last_quarter - 1) - idx
     block = F.lit(years) - F.floor(back / 4).cast("int")
-    return F.when((back >= 0) & (back < 4 * years), F.concat(F.lit("Year "), block.cast("string")))
+    real = _col(quarter).cast("int").between(1, 4)
+    return F.when(real & (back >= 0) & (back < 4 * years), F.concat(F.lit("Year "), block.cast("string")))
 
 
 def fill_unmatched(matched: Column, value: Column | str | float | int, c: str | Column) -> Column:

@@ -163,7 +163,7 @@ _BACK = f"({_LAST} - (year * 4 + quarter_number - 1))"
 HAI_CTE = f"""
 h AS (
   SELECT facility_id, measure, observed_c, expected_c,
-    CASE WHEN {_BACK} >= 0 AND {_BACK} < {4 * HAI.years}
+    CASE WHEN quarter_number BETWEEN 1 AND 4 AND {_BACK} >= 0 AND {_BACK} < {4 * HAI.years}
          THEN 'Year ' || CAST({HAI.years} - floor({_BACK} / 4) AS INTEGER) END AS rolling_year
   FROM hai_counts WHERE facility_id IS NOT NULL AND measure IS NOT NULL
 ),

@@ -182,7 +182,7 @@ def append_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_write_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Written merged file: lines against rows + one header per part file."""
+    """Written merged file: lines against rows + one header line."""
     append_extracts_job(spark, data_dir)
     return spark.read.parquet(job_dir(spark, "append_extracts", data_dir) + "/write_check")
 

@@ -1,31 +1,33 @@
 """Incremental upsert of deliveries into a persistent merged table keyed by PCN.
 
-State lives in a shared folder:
+State lives in a shared folder and only grows:
 
-* ``snapshots/step=<k>``: the merged table after delivery k (Parquet);
-* ``applied``: one ledger row per applied delivery (step, file_name), appended
-  only after its snapshot is fully written.
+* ``rows/run=<id>``: each new delivery's own last line per PCN, written once;
+* ``applied``: one ledger row per applied delivery with its run, line count and checksum, appended after the rows.
 
-Applying delivery k reads snapshot k-1, lets the delivery's own last line per
-PCN replace or insert rows, and writes snapshot k.  A delivery already in the
-ledger is skipped, so a rerun changes nothing; a stop between the snapshot
-write and the ledger append simply rewrites the same snapshot on restart.
-Each snapshot is a durable table, which also cuts the lineage between steps.
+The winner per PCN is picked when the table is read, by delivery start, file name and line number, so it doesn't
+depend on when a delivery arrived.  A delivery whose count and checksum are in the ledger is skipped; one that has
+changed since is applied again and replaces its earlier rows.  Rows of a run that stopped before its ledger entry are
+never read, and a restart applies those deliveries in a run of its own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.relational import keep_last
 from carelake.plans.common import job_dir, table, v
-from carelake.plans.extracts import delivery_steps
-from carelake.sources.extracts import extract_rows
+from carelake.session import broadcast_if_small
+from carelake.sources.extracts import delivery_start, extract_rows
 
 RESULT_COLUMNS = ("PCN", "file_name", "line_no", "layout_values")
-STATE_VERSION = "1"
+STATE_VERSION = "2"
+ROWS_SCHEMA = "PCN string, file_name string, line_no int, layout_values array<string>, run string"
+LEDGER_SCHEMA = "file_name string, lines long, checksum long, run string, applied_at timestamp"
 
 
 class MergeTarget:
@@ -33,62 +35,45 @@ class MergeTarget:
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.state_dir}/applied"
-
-    def snapshot_path(self, step: int) -> str:
-        return f"{self.state_dir}/snapshots/step={step}"
-
-    def applied(self) -> dict[str, int]:
-        """file_name -> step of the deliveries applied so far (one small row per delivery)."""
+    def _read(self, name: str, schema: str) -> DataFrame:
         try:
-            rows = self.spark.read.parquet(self.ledger_path).collect()
-        except AnalysisException:
-            return {}
-        return {r["file_name"]: int(r["step"]) for r in rows}
-
-    def current(self) -> DataFrame | None:
-        done = self.applied()
-        if not done:
-            return None
-        return self.spark.read.parquet(self.snapshot_path(max(done.values())))
-
-    def apply(self, step: int, file_name: str, delivery_rows: DataFrame) -> bool:
-        """Upsert one delivery; returns False when it had already been applied."""
-        done = self.applied()
-        if file_name in done:
-            return False
-        incoming = delivery_rows.select(
-            v("PCN").alias("PCN"), "file_name", "line_no", "layout_values", F.lit(step).alias("step")
+            return self.spark.read.schema(schema).parquet(f"{self.state_dir}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def applied(self) -> DataFrame:
+        """The latest ledger row of every delivery."""
+        return keep_last(self._read("applied", LEDGER_SCHEMA), ["file_name"], ["applied_at", "run"])
+
+    def current(self) -> DataFrame:
+        """The merged table: the latest record per PCN over all applied deliveries."""
+        valid = broadcast_if_small(self.applied().select("file_name", "run"))
+        rows = self._read("rows", ROWS_SCHEMA).join(valid, ["file_name", "run"])
+        return keep_last(rows.withColumn("start", delivery_start()), ["PCN"], ["start", "file_name", "line_no"]).select(*RESULT_COLUMNS)
+
+    def apply(self, lines: DataFrame) -> None:
+        """Add the deliveries of ``lines`` that are new or have changed."""
+        files = lines.groupBy("file_name").agg(
+            F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_no", "line")).alias("checksum")
         )
-        previous = self.current()
-        merged = incoming if previous is None else previous.unionByName(incoming)
-        merged = keep_last(merged, ["PCN"], ["step", "line_no"])
-        merged.write.mode("overwrite").parquet(self.snapshot_path(step))
-        ledger = self.spark.createDataFrame([(step, file_name)], "step int, file_name string")
-        ledger.write.mode("append").parquet(self.ledger_path)
-        return True
+        new = files.join(self.applied(), ["file_name", "lines", "checksum"], "left_anti").checkpoint()
+        if new.isEmpty():
+            return
+        run = f"r{uuid.uuid4().hex}"
+        rows = extract_rows(lines.join(broadcast_if_small(new.select("file_name")), "file_name", "left_semi"))
+        rows = rows.select(v("PCN").alias("PCN"), "file_name", "line_no", "layout_values")
+        keep_last(rows, ["file_name", "PCN"], ["line_no"]).write.parquet(f"{self.state_dir}/rows/run={run}")
+        ledger = new.select("file_name", "lines", "checksum", F.lit(run).alias("run"), F.current_timestamp().alias("applied_at"))
+        ledger.write.mode("append").parquet(f"{self.state_dir}/applied")
 
 
 def incremental_merge(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
-    """Apply every delivery of ``lines`` in merge order; return the merged table."""
+    """Apply the deliveries of ``lines`` that the target doesn't have yet; return the merged table."""
     target = MergeTarget(spark, state_dir)
-    # One row per delivery file: the list of deliveries is small.
-    order = [(r["step"], r["file_name"]) for r in delivery_steps(lines).orderBy("step").collect()]
-    done = target.applied()
-    next_step = max(done.values(), default=0)
-    for _, file_name in order:
-        if file_name in done:
-            continue
-        next_step += 1
-        delivery = extract_rows(lines.where(F.col("file_name") == file_name))
-        target.apply(next_step, file_name, delivery)
-    current = target.current()
-    if current is None:
-        schema = "PCN string, file_name string, line_no int, layout_values array<string>"
-        return spark.createDataFrame([], schema)
-    return current.select(*RESULT_COLUMNS)
+    target.apply(lines)
+    return target.current()
 
 
 def incremental_extract_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelake.functions.columns import plain_number
 from carelake.functions.dates import (
     age_in_days,
     age_in_years,
@@ -68,7 +69,7 @@ def encounter_table(
     if exclude_providers:
         rows = rows.where(~F.coalesce(v("PROVNUM").isin(list(exclude_providers)), F.lit(False)))
     adm, dis, dob = parse_date(v("ADMDATE")), parse_date(v("DISDATE")), parse_date(v("DOB"))
-    charge = v("TOTALCLM").try_cast("double")
+    charge = plain_number(v("TOTALCLM"))
     if null_charge_zero:
         charge = F.coalesce(charge, F.lit(0.0))
     typed = rows.select(

@@ -1 +1 @@
-"""Readers and writers: delivery lines, legacy records, delimited files, workbooks, report tables."""
+"""Readers and writers: delivery lines, legacy records, delimited files, report tables."""

@@ -1,8 +1,10 @@
 """Delimited text sinks and physical line counts.
 
-Output is a directory of part files, each with its own header line, written in
-parallel; a single file would funnel every row through one task.  A written
-extract therefore has ``rows + part files`` physical lines.
+An extract is a folder with one small header file (``header/``) and part files
+without headers (``rows/``), written in parallel; a single file would funnel
+every row through one task.  Read in the order of their paths, the files form one
+delimited file with ``rows + 1`` lines.  Values that hold the separator, a quote
+or a line break are quoted, and quotes inside them are doubled.
 """
 
 from __future__ import annotations
@@ -11,8 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from carelake.layout import CANONICAL_LAYOUT
+from carelake.layout import CANONICAL_LAYOUT, NULL_TOKENS
 
 
 def layout_columns(values: str = "layout_values", names: Sequence[str] = CANONICAL_LAYOUT) -> list[Column]:
@@ -21,39 +24,32 @@ def layout_columns(values: str = "layout_values", names: Sequence[str] = CANONIC
     return [arr[i].alias(n) for i, n in enumerate(names)]
 
 
+def _options(sep: str) -> dict[str, str]:
+    return {
+        "sep": sep, "quote": '"', "escape": '"', "header": "false", "nullValue": "", "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    }
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "|", mode: str = "overwrite") -> None:
-    """Write with a header; null is an empty field; no quoting or trimming."""
-    (
-        df.write.mode(mode)
-        .option("sep", sep)
-        .option("header", True)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("quote", "")
-        .option("escapeQuotes", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Write text columns with one header; null is an empty field, and nothing is trimmed."""
+    header = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"c{i} string" for i in range(len(df.columns))))
+    header.coalesce(1).write.mode(mode).options(**_options(sep)).csv(f"{path}/header")
+    df.write.mode(mode).options(**_options(sep)).csv(f"{path}/rows")
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
-    """Read headered delimited text with every column as a string; blank is null."""
-    return (
-        spark.read.option("sep", sep)
-        .option("header", True)
-        .option("inferSchema", False)
-        .option("quote", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+def read_delimited(spark: SparkSession, path: str, sep: str = "|", null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Read an extract written by ``write_delimited``; blanks and missing-value tokens are null."""
+    names = spark.read.options(**_options(sep)).csv(f"{path}/header").first()
+    schema = StructType([StructField(n, StringType()) for n in names])
+    rows = spark.read.schema(schema).options(**_options(sep)).csv(f"{path}/rows")
+    return rows.replace({t: None for t in null_tokens}) if null_tokens else rows
 
 
 def file_line_counts(spark: SparkSession, path: str) -> DataFrame:
     """Physical lines per file under ``path`` (header included)."""
     return (
-        spark.read.text(path)
+        spark.read.option("recursiveFileLookup", True).text(path)
         .select(F.col("_metadata.file_path").alias("file_path"))
         .groupBy("file_path")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -61,7 +57,7 @@ def file_line_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_check(spark: SparkSession, path: str, rows: int) -> DataFrame:
-    """Compare a written directory's lines with rows + one header per part file."""
+    """Compare a written directory's lines with rows + one header line."""
     counts = file_line_counts(spark, path)
     return counts.agg(
         F.sum("lines").alias("lines"),
@@ -70,5 +66,5 @@ def write_check(spark: SparkSession, path: str, rows: int) -> DataFrame:
         "lines",
         "part_files",
         F.lit(rows).cast("long").alias("rows"),
-        (F.col("lines") == F.lit(rows) + F.col("part_files")).alias("passed"),
+        (F.col("lines") == F.lit(rows) + 1).alias("passed"),
     )

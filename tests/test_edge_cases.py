@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.functions import (
+    plain_number,
     age_in_years,
     length_of_stay,
     parse_date,
@@ -240,6 +241,14 @@ def test_per_case_average_and_rolling_year(spark):
     assert [r[0] for r in df.select(per_case_average("o", "q")).collect()] == [None, 0.5]
     qs = spark.createDataFrame([(2019, 2), (2019, 3), (2020, 3), (2023, 2)], "y int, q int")
     assert [r[0] for r in qs.select(rolling_year("y", "q")).collect()] == [None, "Year 1", "Year 2", "Year 4"]
+    odd = spark.createDataFrame([(2022, 0), (2022, 5), (2022, 4)], "y int, q int")
+    assert [r[0] for r in odd.select(rolling_year("y", "q")).collect()] == [None, None, "Year 4"]
+
+
+def test_only_plain_numbers_are_charges(spark):
+    texts = ["100", " 1.5 ", "-2e3", ".5", "100D", "12f", "NAN", "Infinity", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(plain_number("t")).collect()] == [100.0, 1.5, -2000.0, 0.5] + [None] * 6
 
 
 def _hai(spark, rows):

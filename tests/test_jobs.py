@@ -1,8 +1,7 @@
 """Jobs without reference SQL, checked against brute force, round trips and bounds."""
 
-import io
 import os
-import zipfile
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -16,8 +15,8 @@ from carelake.plans import quality_report as Q
 from carelake.plans import reports as R
 from carelake.plans import split_files as S
 from carelake.plans.common import job_dir
-from carelake.sources.delimited import read_delimited
-from carelake.sources.workbooks import read_workbooks
+from carelake.sources.delimited import read_delimited, write_delimited
+from carelake.sources.legacy import position_values
 
 
 def _legacy_brute_force(data_dir):
@@ -153,10 +152,10 @@ def test_incremental_merge_resumes_and_ignores_reruns(spark, sf001, tmp_path):
     got_rows = Counter((r["PCN"], r["file_name"], r["line_no"]) for r in again.collect())
     want_rows = Counter((r["PCN"], r["file_name"], r["line_no"]) for r in want.collect())
     assert got_rows == want_rows
-    assert len(I.MergeTarget(spark, state).applied()) == len(files)
+    assert I.MergeTarget(spark, state).applied().count() == len(files)
 
 
-def test_written_extract_has_one_header_per_part(spark, sf001):
+def test_written_extract_has_one_header(spark, sf001):
     check = E.append_write_check_job(spark, sf001).first()
     base = job_dir(spark, "append_extracts", sf001)
     merged = spark.read.parquet(base + "/merged")
@@ -167,7 +166,7 @@ def test_written_extract_has_one_header_per_part(spark, sf001):
     assert back.select("PCN").distinct().count() == merged.count()
 
 
-def test_assembled_and_converted_files_have_one_header_per_part(spark, sf001):
+def test_assembled_and_converted_files_have_one_header(spark, sf001):
     from carelake.plans import legacy as L2
 
     split = S.split_write_check_job(spark, sf001).first()
@@ -176,32 +175,31 @@ def test_assembled_and_converted_files_have_one_header_per_part(spark, sf001):
     assert legacy["passed"] and legacy["rows"] == L2.convert_legacy_layout_job(spark, sf001).count()
 
 
-def _xlsx_with_shared_strings():
-    """A made-up workbook written by hand: shared strings, a sparse cell and a number."""
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    sheet = (f'<worksheet {ns}><sheetData>'
-             '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
-             '<row r="2"><c r="A2" t="s"><v>3</v></c><c r="C2"><v>2.5</v></c></row>'
-             '</sheetData></worksheet>')
-    sst = f'<sst {ns}>' + "".join(f"<si><t>{t}</t></si>" for t in ("Medicare ID", "Facility Name", "Observed", "000123")) + "</sst>"
-    wb = (f'<workbook {ns} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-          '<sheets><sheet name="fac" sheetId="1" r:id="rId1"/></sheets></workbook>')
-    rels = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/></Relationships>')
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("xl/workbook.xml", wb)
-        zf.writestr("xl/_rels/workbook.xml.rels", rels)
-        zf.writestr("xl/worksheets/sheet1.xml", sheet)
-        zf.writestr("xl/sharedStrings.xml", sst)
-    return buf.getvalue()
-
-
-def test_workbook_reader(spark, tmp_path):
-    for i in range(3):
-        (tmp_path / f"w{i}.xlsx").write_bytes(_xlsx_with_shared_strings())
-    df = read_workbooks(spark, str(tmp_path), "medicare_id string, facility_name string, observed double", sheet="fac")
-    rows = df.collect()
-    assert len(rows) == 3
-    assert {(r["medicare_id"], r["facility_name"], r["observed"]) for r in rows} == {("000123", None, 2.5)}
-    assert len({r["source_file"] for r in rows}) == 3
+def _merged(rows):
+    return sorted((r["PCN"], r["file_name"], r["line_no"], r["layout_values"][6]) for r in rows.collect())
+
+
+def test_incremental_merge_follows_delivery_order_and_sees_changed_files(spark, sf001, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf001, "extract_lines.parquet"))
+    files = [r["file_name"] for r in E.delivery_steps(lines).orderBy("step").collect()]
+    state = str(tmp_path / "late")
+    # The last delivery comes first, and another arrives cut short before it comes whole.
+    cut = (F.col("file_name") == files[0]) & (F.col("line_no") < 5)
+    I.incremental_merge(spark, lines.where((F.col("file_name") == files[-1]) | cut), state)
+    got = I.incremental_merge(spark, lines, state)
+    assert _merged(got) == _merged(E.merge_latest(E.extract_rows(lines)))
+
+
+def test_delimited_values_survive_a_round_trip(spark, tmp_path):
+    # Made-up values that need quoting.
+    rows = [("#1", 'a "b" | c'), ("x|y", " padded "), ('"', None)]
+    write_delimited(spark.createDataFrame(rows, "first string, second string"), str(tmp_path / "out"))
+    back = read_delimited(spark, str(tmp_path / "out"))
+    assert back.columns == ["first", "second"]
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_legacy_positions_are_planned_quickly(spark):
+    start = time.perf_counter()
+    position_values("fields")
+    assert time.perf_counter() - start < 2
