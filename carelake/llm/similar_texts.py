@@ -27,7 +27,7 @@ from carelake.session import broadcast_if_small
 # At most so many grams get a place by frequency; all others are ordered by hash. This affects speed only.
 MAX_RANKED_GRAMS = 1_000_000
 # Counts below this are too rare to matter for the order.
-MIN_RANKED_COUNT = 12
+MIN_RANKED_COUNT = 6
 # The overlap is counted in 2 ** FRAGMENT_BITS fragments of the gram order.
 FRAGMENT_BITS = 2
 # Parts of a shape hold between half this number of grams and this number, so that chance differences show.
@@ -99,14 +99,14 @@ def _possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
 def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent grams and their counts, sorted by gram; at most MAX_RANKED_GRAMS.
 
-    Every text is counted.  A task reports only grams that it met more than twice, which a frequent gram is in
+    Every text is counted.  A task reports only grams that it met more than once, which a frequent gram is in
     some task.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
             found, n = np.unique(np.concatenate(parts), return_counts=True)
-            return pa.RecordBatch.from_arrays([_long(found[n > 2]), pa.array(n[n > 2])], ["gram", "n"])
+            return pa.RecordBatch.from_arrays([_long(found[n > 1]), pa.array(n[n > 1])], ["gram", "n"])
 
         parts, size = [], 0
         for _, _, found in _sets(batches, words):
