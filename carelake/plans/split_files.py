@@ -203,7 +203,7 @@ def assemble_split_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_write_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Written assembled extract: lines against rows + one header per part file."""
+    """Written assembled extract: lines against rows + one header line."""
     assemble_split_files_job(spark, data_dir)
     return spark.read.parquet(job_dir(spark, "assemble_split_files", data_dir) + "/write_check")
 
