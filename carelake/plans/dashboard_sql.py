@@ -223,7 +223,7 @@ _REPORTS = ("dashboard_2x2", "trend_table", "current_four_quarters", "current_qu
 _REPORT_LIST = "[" + ", ".join(_q(r) for r in _REPORTS) + "]"
 
 REPORT_FANOUT_SQL = f"""
-WITH roster AS (SELECT DISTINCT facility_name FROM ({PREPARE_METRICS_SQL})),
+WITH roster AS (SELECT DISTINCT facility_name FROM facilities WHERE facility_name IS NOT NULL),
 counts AS (
   SELECT 'dashboard_2x2' AS report, facility_name, count(*) AS n FROM ({DASHBOARD_2X2_SQL}) GROUP BY ALL
   UNION ALL SELECT 'trend_table', facility_name, count(*) FROM ({TREND_TABLE_SQL}) GROUP BY ALL

@@ -8,14 +8,14 @@ file name, then file name, then line number).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import is_bad_date_text, parse_date
 from carelake.layout import DATE_COLUMNS
 from carelake.operators.profiling import date_summary
 from carelake.operators.relational import keep_last
-from carelake.plans.common import job_dir, materialize, table, v
+from carelake.plans.common import JobRun, finished_run, materialize, table, v
 from carelake.session import broadcast_if_small
 from carelake.sources.delimited import layout_columns, write_check, write_delimited
 from carelake.sources.extracts import (
@@ -24,10 +24,10 @@ from carelake.sources.extracts import (
     extract_rows,
     header_check,
     line_counts,
-    parse_extract_lines,
 )
 
 ORDER = ("__start", "file_name", "line_no")
+INPUTS = ("extract_lines",)
 
 
 def encounter_input(rows: DataFrame) -> DataFrame:
@@ -84,6 +84,13 @@ def append_ledger(lines: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def check_ledger(ledger: DataFrame, merged_rows: int) -> None:
+    """Fail unless the ledger ends with as many rows as the merged table has."""
+    last = ledger.agg(F.max("final_rows")).first()[0] or 0
+    if last != merged_rows:
+        raise ValueError(f"the ledger ends with {last} rows, but the merged table has {merged_rows}")
+
+
 def write_merged_extract(merged: DataFrame, path: str) -> None:
     """Write merged rows as a '|' file: header, nulls empty, by DISDATE text (nulls last), then PCN."""
     out = merged.orderBy(F.asc_nulls_last(v("DISDATE")), F.asc_nulls_last("PCN")).select(*layout_columns())
@@ -127,19 +134,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed delivery rows; the number of quarantined lines is observed as ``extract_rejects``."""
-    parsed = parse_extract_lines(_lines(spark, data_dir)).observe(
-        Observation("extract_rejects"),
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(~F.col("fields_ok")).alias("rejected_lines"),
-    )
-    return parsed.where("fields_ok").select("line_id", "file_name", "line_no", "layout_values")
+    """Parsed delivery rows; lines that don't fit their header go to a reject table with a count per file."""
+    extract_rejects_job(spark, data_dir)
+    return extract_rows(_lines(spark, data_dir))
 
 
 def extract_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine data lines whose field count differs from their header into a reject table."""
-    rejects = extract_rejects(_lines(spark, data_dir))
-    return materialize(rejects, job_dir(spark, "extract_field_count_rejects", data_dir) + "/rejects")
+    """Quarantine data lines whose field count differs from their header: ``rejects``, and ``counts`` per file."""
+    run = JobRun(spark, "extract_field_count_rejects", data_dir, INPUTS)
+    rejects = materialize(extract_rejects(_lines(spark, data_dir)), run.path("rejects"))
+    materialize(rejects.groupBy("file_name").agg(F.count("*").alias("rejected_lines")), run.path("counts"))
+    run.finish()
+    return rejects
 
 
 def extract_line_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,29 +168,37 @@ def approx_discharge_quartiles_job(spark: SparkSession, data_dir: str) -> DataFr
 def extract_bad_date_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine bad date fields into a reject table and return it."""
     bad = bad_date_fields(extract_rows(_lines(spark, data_dir)))
-    return materialize(bad, job_dir(spark, "extract_bad_date_rows", data_dir) + "/rejects")
+    run = JobRun(spark, "extract_bad_date_rows", data_dir, INPUTS)
+    rejects = materialize(bad, run.path("rejects"))
+    run.finish()
+    return rejects
 
 
 def append_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all deliveries, write the merged '|' file and return the merged rows."""
+    """Merge all deliveries, write the merged '|' file and return the merged rows.
+
+    The ledger's last count must equal the merged rows; if not, the job fails.
+    """
     lines = _lines(spark, data_dir)
-    base = job_dir(spark, "append_extracts", data_dir)
+    run = JobRun(spark, "append_extracts", data_dir, INPUTS)
     # Parsed once for both the merge and its ledger; a lost block is recomputed from the lines.
     rows = extract_rows(lines).persist()
     try:
-        merged = materialize(merge_latest(rows), base + "/merged")
-        materialize(append_ledger(lines, rows), base + "/ledger")
+        merged = materialize(merge_latest(rows), run.path("merged"))
+        ledger = materialize(append_ledger(lines, rows), run.path("ledger"))
     finally:
         rows.unpersist()
-    write_merged_extract(merged, base + "/extract")
-    materialize(write_check(spark, base + "/extract", merged.count()), base + "/write_check")
+    merged_rows = merged.count()
+    check_ledger(ledger, merged_rows)
+    write_merged_extract(merged, run.path("extract"))
+    materialize(write_check(spark, run.path("extract"), merged_rows), run.path("write_check"))
+    run.finish()
     return merged
 
 
 def append_write_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Written merged file: lines against rows + one header line."""
-    append_extracts_job(spark, data_dir)
-    return spark.read.parquet(job_dir(spark, "append_extracts", data_dir) + "/write_check")
+    return spark.read.parquet(finished_run(spark, "append_extracts", data_dir, INPUTS, append_extracts_job) + "/write_check")
 
 
 def append_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:

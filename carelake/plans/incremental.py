@@ -15,12 +15,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.relational import keep_last
-from carelake.plans.common import job_dir, table, v
+from carelake.plans.common import job_dir, read_or_empty, table, v
 from carelake.session import broadcast_if_small
 from carelake.sources.extracts import delivery_start, extract_rows
 
@@ -36,12 +35,7 @@ class MergeTarget:
         self.state_dir = state_dir.rstrip("/")
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.state_dir}/{name}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, f"{self.state_dir}/{name}", schema)
 
     def applied(self) -> DataFrame:
         """The latest ledger row of every delivery."""

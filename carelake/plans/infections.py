@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import guarded_ratio, ratio_display, recode_exact, rolling_year
-from carelake.plans.common import job_dir, table
+from carelake.plans.common import JobRun, table
+from carelake.sources.catalog import write_by_facility
 from carelake.plans.dashboard import metric_descriptions
 from carelake.session import broadcast_if_small
 
@@ -178,6 +179,7 @@ def hai_incomplete_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def hai_slices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each infection code's slice as its own table partitioned by facility, and return the slices."""
     out = slices(_scorecard(spark, data_dir))
-    base = job_dir(spark, "hai_slices", data_dir)
-    out.write.mode("overwrite").partitionBy("metric_code", "facility_name").parquet(base)
+    run = JobRun(spark, "hai_slices", data_dir, ("hai_counts", "facilities", "reference_codes", "metric_benchmarks"))
+    write_by_facility(out, run.path("slices"), "metric_code")
+    run.finish()
     return out

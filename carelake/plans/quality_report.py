@@ -24,7 +24,7 @@ from carelake.functions.dates import (
 from carelake.layout import CANONICAL_LAYOUT, DIAGNOSES, PROCEDURES
 from carelake.operators.profiling import array_profile, duplicate_audit, value_distribution
 from carelake.operators.reshape import unpivot_paired
-from carelake.plans.common import job_dir, materialize, table, v
+from carelake.plans.common import JobRun, job_dir, materialize, table, v
 from carelake.plans.extracts import encounter_input, merge_latest
 from carelake.session import broadcast_if_small
 from carelake.sources.extracts import extract_rows
@@ -63,7 +63,7 @@ def encounter_table(
     """The 32-column encounter fact from canonical rows (``layout_values``).
 
     Dates are parsed leniently (bad text is null).  ``observation``, when
-    given, collects the unparsed-date count and the zero stays before and
+    given, collects the rows with unparsed dates and the zero stays before and
     after they are set to one, without an extra pass.
     """
     if exclude_providers:
@@ -80,7 +80,7 @@ def encounter_table(
         typed = typed.observe(
             observation,
             F.count(F.lit(1)).alias("rows"),
-            F.sum(sum(is_bad_date_text(v(c)).cast("int") for c in ("ADMDATE", "DISDATE", "DOB"))).alias("unparsed_dates"),
+            F.count_if(is_bad_date_text(v("ADMDATE")) | is_bad_date_text(v("DISDATE")) | is_bad_date_text(v("DOB"))).alias("unparsed_date_rows"),
             F.count_if(raw_days == 0).alias("zero_los_before"),
             F.count_if(length_of_stay("__adm", "__dis") == 0).alias("zero_los_after"),
         )
@@ -285,7 +285,14 @@ def _encounter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounter_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encounter_table(_encounter_rows(spark, data_dir), observation=Observation("encounter_checks"))
+    """Write the encounter table and, from the same pass, its check counts; return the table."""
+    run = JobRun(spark, "encounter_table", data_dir, ("extract_lines",))
+    checks = Observation("encounter_checks")
+    out = materialize(encounter_table(_encounter_rows(spark, data_dir), observation=checks), run.path("encounters"))
+    counts = spark.range(1).select(*[F.lit(n).cast("long").alias(name) for name, n in checks.get.items()])
+    materialize(counts, run.path("checks"))
+    run.finish()
+    return out
 
 
 def encounter_table_variant_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,16 +372,16 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four report tables in the shared folder and reconcile their counts."""
     from carelake.sources.catalog import ReportTables
 
-    base = job_dir(spark, "quality_report_load", data_dir)
+    run = JobRun(spark, "quality_report_load", data_dir, ("extract_lines", "physicians", "reference_codes"))
     delivered = extract_rows(table(spark, data_dir, "extract_lines")).persist()
     try:
         # Parsed once and written to the shared folder: the three report tables read this copy.
-        rows = materialize(encounter_input(delivered), base + "/input")
+        rows = materialize(encounter_input(delivered), run.path("input"))
         audit = duplicate_audit(delivered, [v("PROVNUM"), v("PCN")], [F.col("layout_values")])
-        materialize(audit, base + "/duplicate_audit")
+        materialize(audit, run.path("duplicate_audit"))
     finally:
         delivered.unpersist()
-    tables = ReportTables(spark, base + "/tables")
+    tables = ReportTables(spark, job_dir(spark, "quality_report_load", data_dir, "tables"))
     sources = {
         "encounter": encounter_table(rows),
         "diagnosis": diagnosis_table(rows),
@@ -383,7 +390,8 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     ledger = tables.reload(sources)
     descriptions = code_descriptions(spark, table(spark, data_dir, "reference_codes"))
-    materialize(attribute_summary(rows, descriptions), base + "/attribute_summary")
+    materialize(attribute_summary(rows, descriptions), run.path("attribute_summary"))
+    run.finish()
     return ledger
 
 

@@ -1,9 +1,9 @@
 """Per-facility report bundle: fourteen tables written once, partitioned by facility.
 
 Instead of filtering every table once per facility, each report table is
-computed for all rostered facilities and written in one job with
-``partitionBy('facility_name')``; the seven infection slices are one table
-partitioned by code and facility.  The bundle is read back to count rows per
+computed for all rostered facilities and written in one job, partitioned by
+facility; the seven infection slices are one table partitioned by code and
+facility.  The bundle is read back to count rows per
 (facility, report); the roster is expanded to its 14 reports with an
 ``explode`` so a facility without rows still lists its empty reports.
 """
@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.operators.relational import union_by_name
 from carelake.plans import dashboard as D
 from carelake.plans import infections as H
-from carelake.plans.common import job_dir, table
+from carelake.plans.common import JobRun, finished_run, materialize, table
+from carelake.sources.catalog import write_by_facility
 
 FACILITY_REPORT_COLUMNS = ("medicare_id", "facility_name", "facility_abbreviation", "benchmark_class", "quarters_available")
 TABLE_REPORTS = (
@@ -23,26 +25,37 @@ TABLE_REPORTS = (
     "infection_scorecard", "facility",
 )
 HAI_PREFIX = "hai_"
+INPUTS = ("facility_metrics", "quarter_metrics", "hai_counts", "facilities", "reference_codes", "metric_benchmarks")
 
 
 def report_names(cfg: H.InfectionConfig = H.DEFAULT) -> list[str]:
     return list(TABLE_REPORTS) + [HAI_PREFIX + c for c in cfg.codes]
 
 
-def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    fac_metrics = D.prepare_metrics(table(spark, data_dir, "facility_metrics"))
-    q = D.prepare_quarter_metrics(table(spark, data_dir, "quarter_metrics"))
-    refs = table(spark, data_dir, "reference_codes")
-    bench = table(spark, data_dir, "metric_benchmarks")
+def prepared_sheets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The sheets that several reports are made from."""
+    card = H.scorecard(
+        H.rolling_year_sums(table(spark, data_dir, "hai_counts")), table(spark, data_dir, "facilities"),
+        table(spark, data_dir, "reference_codes"), table(spark, data_dir, "metric_benchmarks"),
+    )
+    return {
+        "metrics": D.prepare_metrics(table(spark, data_dir, "facility_metrics")),
+        "quarters": D.prepare_quarter_metrics(table(spark, data_dir, "quarter_metrics")),
+        "scorecard": card,
+    }
+
+
+def report_tables(spark: SparkSession, data_dir: str, sheets: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each report for all facilities, and the roster: every name in the facilities table."""
+    metrics, quarters, card = sheets["metrics"], sheets["quarters"], sheets["scorecard"]
     facilities = table(spark, data_dir, "facilities")
-    card = H.scorecard(H.rolling_year_sums(table(spark, data_dir, "hai_counts")), facilities, refs, bench)
     return {
-        "roster": fac_metrics.select("facility_name").distinct(),
-        "dashboard_2x2": D.dashboard_2x2(fac_metrics),
-        "trend_table": D.trend_table(D.trend_spine(q, refs), q),
-        "current_four_quarters": D.current_four_quarters(fac_metrics),
-        "current_quarter": D.current_quarter(q, bench),
-        "facility_quarters": D.facility_quarters(q),
+        "roster": facilities.select("facility_name").where("facility_name IS NOT NULL").distinct(),
+        "dashboard_2x2": D.dashboard_2x2(metrics),
+        "trend_table": D.trend_table(D.trend_spine(quarters, table(spark, data_dir, "reference_codes")), quarters),
+        "current_four_quarters": D.current_four_quarters(metrics),
+        "current_quarter": D.current_quarter(quarters, table(spark, data_dir, "metric_benchmarks")),
+        "facility_quarters": D.facility_quarters(quarters),
         "infection_scorecard": H.scorecard_display(card),
         "facility": facilities.select(*FACILITY_REPORT_COLUMNS),
         "hai": H.slices(card),
@@ -51,37 +64,28 @@ def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def write_bundle(tables: dict[str, DataFrame], base: str) -> None:
     """Write the roster and each report restricted to rostered facilities."""
-    roster = tables["roster"]
-    roster.write.mode("overwrite").parquet(f"{base}/roster")
+    roster = materialize(tables["roster"], f"{base}/roster")
     for name in TABLE_REPORTS:
-        df = tables[name].join(roster, "facility_name", "left_semi")
-        df.write.mode("overwrite").partitionBy("facility_name").parquet(f"{base}/{name}")
-    hai = tables["hai"].join(roster, "facility_name", "left_semi")
-    hai.write.mode("overwrite").partitionBy("metric_code", "facility_name").parquet(f"{base}/hai")
+        write_by_facility(tables[name].join(roster, "facility_name", "left_semi"), f"{base}/{name}")
+    write_by_facility(tables["hai"].join(roster, "facility_name", "left_semi"), f"{base}/hai", "metric_code")
 
 
 def bundle_counts(spark: SparkSession, base: str, cfg: H.InfectionConfig = H.DEFAULT) -> DataFrame:
     """(facility_name, report, rows) for every roster facility and all 14 reports, 0 included.
 
-    Counts come from the written files; a facility matches its rows by exact
-    name, so a null name matches nothing.
+    Counts come from the written files; a facility matches its rows by exact name.
     """
-    roster = spark.read.parquet(f"{base}/roster")
-    counted = []
-    for name in TABLE_REPORTS:
-        df = spark.read.option("basePath", f"{base}/{name}").parquet(f"{base}/{name}")
-        counted.append(df.groupBy("facility_name").agg(F.count(F.lit(1)).alias("rows")).select(
-            "facility_name", F.lit(name).alias("report"), "rows"))
-    hai = spark.read.parquet(f"{base}/hai")
-    counted.append(hai.groupBy("facility_name", "metric_code").agg(F.count(F.lit(1)).alias("rows")).select(
-        "facility_name", F.concat(F.lit(HAI_PREFIX), "metric_code").alias("report"), "rows"))
-    counts = counted[0]
-    for c in counted[1:]:
-        counts = counts.unionByName(c)
-    counts = counts.where(F.col("facility_name").isNotNull()).withColumnRenamed("facility_name", "__name")
-    grid = roster.select("facility_name", F.explode(F.array(*[F.lit(r) for r in report_names(cfg)])).alias("report"))
-    j = grid.join(counts, (F.col("facility_name") == F.col("__name")) & (grid["report"] == counts["report"]), "left")
-    return j.select("facility_name", grid["report"], F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+    names = [
+        spark.read.schema("facility_name string").parquet(f"{base}/{name}").select("facility_name", F.lit(name).alias("report"))
+        for name in TABLE_REPORTS
+    ]
+    hai = spark.read.schema("facility_name string, metric_code string").parquet(f"{base}/hai")
+    counts = union_by_name(*names, hai.select("facility_name", F.concat(F.lit(HAI_PREFIX), "metric_code").alias("report")))
+    counts = counts.groupBy("facility_name", "report").agg(F.count("*").alias("rows"))
+    grid = spark.read.parquet(f"{base}/roster").select(
+        "facility_name", F.explode(F.array(*[F.lit(r) for r in report_names(cfg)])).alias("report")
+    )
+    return grid.join(counts, ["facility_name", "report"], "left").fillna(0, ["rows"])
 
 
 def manifest(counts: DataFrame) -> DataFrame:
@@ -97,10 +101,15 @@ def manifest(counts: DataFrame) -> DataFrame:
 
 
 def report_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = job_dir(spark, "report_bundle", data_dir)
-    write_bundle(report_tables(spark, data_dir), base)
-    return bundle_counts(spark, base)
+    """Write the bundle and return the rows of every report per facility."""
+    run = JobRun(spark, "report_bundle", data_dir, INPUTS)
+    sheets = {name: materialize(df, run.path(f"sheets/{name}")) for name, df in prepared_sheets(spark, data_dir).items()}
+    write_bundle(report_tables(spark, data_dir, sheets), run.path("reports"))
+    run.finish()
+    return bundle_counts(spark, run.path("reports"))
 
 
 def report_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return manifest(report_fanout_job(spark, data_dir))
+    """List the reports of the bundle that was written last; write it if there is none for the present tables."""
+    folder = finished_run(spark, "report_bundle", data_dir, INPUTS, report_fanout_job)
+    return manifest(bundle_counts(spark, f"{folder}/reports"))

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from carelake.layout import DX_SLOTS, HEADER_COLUMNS, PX_SLOTS, REV_SLOTS
 from carelake.operators.profiling import column_profile, duplicate_audit, value_distribution
 from carelake.operators.reshape import pivot_slots
-from carelake.plans.common import job_dir, table
+from carelake.plans.common import JobRun, finished_run, materialize, table
 from carelake.plans.quality_report import diagnosis_table, position_counts
 from carelake.sources.delimited import layout_columns, write_check, write_delimited
 
 KEYS = ("PROVNUM", "PCN")
+INPUTS = ("discharge_file", "diagnosis_file", "procedure_file")
 # Defaults for missing discharge codes.
 DISCHARGE_DEFAULTS = {"ADMSRC": "9", "ADMTYPE": "9", "PAYCODE1": "90"}
 # (detail label, sequence column, code column, companion column, cap)
@@ -190,22 +191,21 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
 
 def assemble_split_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble, write the '|' file (264 named columns, unsorted) and return the rows."""
-    from carelake.plans.common import materialize
-
-    base = job_dir(spark, "assemble_split_files", data_dir)
+    run = JobRun(spark, "assemble_split_files", data_dir, INPUTS)
     files = _split(spark, data_dir)
-    rows = materialize(assemble(*files), base + "/rows")
-    write_delimited(rows.select(*layout_columns()), base + "/extract")
-    materialize(write_check(spark, base + "/extract", rows.count()), base + "/write_check")
-    materialize(detail_coverage(*files), base + "/coverage")
-    materialize(split_duplicate_audit(*files), base + "/duplicate_audit")
+    rows = materialize(assemble(*files), run.path("rows"))
+    write_delimited(rows.select(*layout_columns()), run.path("extract"))
+    materialize(write_check(spark, run.path("extract"), rows.count()), run.path("write_check"))
+    materialize(detail_coverage(*files), run.path("coverage"))
+    materialize(split_duplicate_audit(*files), run.path("duplicate_audit"))
+    run.finish()
     return rows
 
 
 def split_write_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Written assembled extract: lines against rows + one header line."""
-    assemble_split_files_job(spark, data_dir)
-    return spark.read.parquet(job_dir(spark, "assemble_split_files", data_dir) + "/write_check")
+    folder = finished_run(spark, "assemble_split_files", data_dir, INPUTS, assemble_split_files_job)
+    return spark.read.parquet(folder + "/write_check")
 
 
 def split_detail_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import time
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.layout import CANONICAL_LAYOUT, LEGACY_POSITIONS, NULL_TOKENS, POS
@@ -14,7 +15,7 @@ from carelake.plans import legacy as L
 from carelake.plans import quality_report as Q
 from carelake.plans import reports as R
 from carelake.plans import split_files as S
-from carelake.plans.common import job_dir
+from carelake.plans.common import finished_run
 from carelake.sources.delimited import read_delimited, write_delimited
 from carelake.sources.legacy import position_values
 
@@ -118,14 +119,14 @@ def test_approx_distinct_patients_within_five_percent(spark, sf001):
 
 def test_report_bundle_counts_match_report_tables(spark, sf001):
     counts = {(r["facility_name"], r["report"]): r["rows"] for r in R.report_fanout_job(spark, sf001).collect()}
-    tables = R.report_tables(spark, sf001)
+    tables = R.report_tables(spark, sf001, R.prepared_sheets(spark, sf001))
     roster = [r[0] for r in tables["roster"].collect()]
     assert len(counts) == 14 * len(roster)
     for name in R.TABLE_REPORTS:
         per = Counter(r[0] for r in tables[name].select("facility_name").collect())
         for fac in roster:
-            assert counts[(fac, name)] == (per[fac] if fac is not None else 0)
-    manifest = {r["facility_name"]: r for r in R.manifest(R.report_fanout_job(spark, sf001)).collect()}
+            assert counts[(fac, name)] == per[fac]
+    manifest = {r["facility_name"]: r for r in R.report_manifest_job(spark, sf001).collect()}
     for fac in roster:
         assert manifest[fac]["reports"] == 14
         assert manifest[fac]["total_rows"] == sum(v for (f, _), v in counts.items() if f == fac)
@@ -157,7 +158,7 @@ def test_incremental_merge_resumes_and_ignores_reruns(spark, sf001, tmp_path):
 
 def test_written_extract_has_one_header(spark, sf001):
     check = E.append_write_check_job(spark, sf001).first()
-    base = job_dir(spark, "append_extracts", sf001)
+    base = finished_run(spark, "append_extracts", sf001, E.INPUTS, E.append_extracts_job)
     merged = spark.read.parquet(base + "/merged")
     assert check["passed"] and check["rows"] == merged.count()
     back = read_delimited(spark, base + "/extract")
@@ -203,3 +204,40 @@ def test_legacy_positions_are_planned_quickly(spark):
     start = time.perf_counter()
     position_values("fields")
     assert time.perf_counter() - start < 2
+
+
+def test_results_stay_readable_after_a_second_run(spark, sf001):
+    first = E.append_extracts_job(spark, sf001)
+    before = _merged(first)
+    assert _merged(E.append_extracts_job(spark, sf001)) == before
+    spark.catalog.clearCache()
+    assert _merged(first) == before
+
+
+def test_ledger_that_differs_from_the_merged_table_fails(spark):
+    ledger = spark.createDataFrame([(1, 3), (2, 5)], "step int, final_rows long")
+    E.check_ledger(ledger, 5)
+    with pytest.raises(ValueError):
+        E.check_ledger(ledger, 4)
+
+
+def test_facility_names_keep_their_exact_text_in_the_bundle(spark, tmp_path):
+    # Made-up names that a folder name or a number would change.
+    names = ["0012", "12", "", "North ", "North", "a/b=c"]
+    rows = spark.createDataFrame([(n, "I-SSI-CS") for n in names for _ in range(2)], "facility_name string, metric_code string")
+    tables = dict.fromkeys((*R.TABLE_REPORTS, "hai"), rows) | {"roster": rows.select("facility_name").distinct()}
+    tables |= {name: rows.drop("metric_code") for name in R.TABLE_REPORTS}
+    R.write_bundle(tables, str(tmp_path / "bundle"))
+    got = {(r["facility_name"], r["report"]): r["rows"] for r in R.bundle_counts(spark, str(tmp_path / "bundle")).collect()}
+    assert len(got) == 14 * len(names)
+    for name in names:
+        assert got[name, "facility"] == got[name, "hai_I-SSI-CS"] == 2 and got[name, "hai_I"] == 0
+
+
+def test_encounter_checks_are_written(spark, sf001):
+    rows = Q.encounter_table_job(spark, sf001).count()
+    folder = finished_run(spark, "encounter_table", sf001, E.INPUTS, Q.encounter_table_job)
+    checks = spark.read.parquet(folder + "/checks").first()
+    counts = Q.encounter_condition_counts_job(spark, sf001).first()
+    assert checks["rows"] == rows and checks["zero_los_before"] == counts["zero_los"] and checks["zero_los_after"] == 0
+    assert 0 < checks["unparsed_date_rows"] <= counts["unparsed_dates"]
