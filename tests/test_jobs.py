@@ -18,6 +18,7 @@ from carelake.plans import split_files as S
 from carelake.plans.common import finished_run
 from carelake.sources.delimited import read_delimited, write_delimited
 from carelake.sources.legacy import position_values
+from carelake.streaming.extract_upsert import UpsertState
 
 
 def _legacy_brute_force(data_dir):
@@ -241,3 +242,14 @@ def test_encounter_checks_are_written(spark, sf001):
     counts = Q.encounter_condition_counts_job(spark, sf001).first()
     assert checks["rows"] == rows and checks["zero_los_before"] == counts["zero_los"] and checks["zero_los_after"] == 0
     assert 0 < checks["unparsed_date_rows"] <= counts["unparsed_dates"]
+
+
+def test_streamed_merge_follows_delivery_order_whatever_the_batches(spark, sf001, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf001, "extract_lines.parquet"))
+    state = UpsertState(spark, str(tmp_path / "state"), merge_every=2)
+    assert state.result().count() == 0
+    # Headers come last, so every data line has to wait for its own; one batch is replayed.
+    parts = [lines.where(f"line_no > 1 AND line_id % 3 = {i}") for i in range(3)] + [lines.where("line_no = 1"), lines.limit(0)]
+    for i in (0, 1, 1, 2, 3, 4):
+        state.process(parts[i], i)
+    assert _merged(state.result()) == _merged(E.merge_latest(E.extract_rows(lines)))
