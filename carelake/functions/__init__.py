@@ -17,7 +17,6 @@ from carelake.functions.columns import (
 from carelake.functions.dates import (
     age_in_days,
     age_in_years,
-    date_parts,
     days_to_timestamp_ntz,
     is_bad_date_text,
     length_of_stay,
@@ -28,7 +27,6 @@ __all__ = [
     "age_in_days",
     "age_in_years",
     "concat_keys",
-    "date_parts",
     "days_to_timestamp_ntz",
     "fill_unmatched",
     "guarded_ratio",

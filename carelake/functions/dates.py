@@ -32,12 +32,6 @@ def is_bad_date_text(c: str | Column) -> Column:
     return c.isNotNull() & parse_date(c).isNull()
 
 
-def date_parts(d: str | Column) -> dict[str, Column]:
-    """Year, quarter and month of a date."""
-    d = _col(d)
-    return {"year": F.year(d), "quarter": F.quarter(d), "month": F.month(d)}
-
-
 def length_of_stay(admit: str | Column, discharge: str | Column) -> Column:
     """Days from admission to discharge; a same-day stay counts 1, negatives stay."""
     days = F.datediff(_col(discharge), _col(admit))

@@ -3,8 +3,6 @@
 from carelake.operators.profiling import (
     array_profile,
     column_profile,
-    count_by,
-    count_where,
     date_summary,
     duplicate_audit,
     reconcile,
@@ -15,21 +13,18 @@ from carelake.operators.relational import (
     cast_columns,
     conform,
     count_distinct,
-    dedup_rows,
     distinct_values,
     drop_null,
     fill_defaults,
     drop_values,
     head,
     keep_last,
-    keep_values,
     left_join_marked,
     match_audit,
     natural_left_join,
     project,
     recode_columns,
     select_periods,
-    sort_nulls_last,
     union_by_name,
     with_constants,
 )
@@ -48,23 +43,18 @@ __all__ = [
     "with_constants",
     "array_profile",
     "column_profile",
-    "count_by",
-    "count_where",
     "date_summary",
-    "dedup_rows",
     "drop_values",
     "duplicate_audit",
     "expand_codes",
     "head",
     "keep_last",
-    "keep_values",
     "left_join_marked",
     "match_audit",
     "natural_left_join",
     "pivot_slots",
     "reconcile",
     "select_periods",
-    "sort_nulls_last",
     "union_by_name",
     "unpivot_paired",
     "unpivot_slots",

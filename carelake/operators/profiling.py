@@ -15,27 +15,6 @@ from pyspark.sql import functions as F
 from carelake.functions.dates import days_to_timestamp_ntz
 
 
-def count_where(df: DataFrame, conditions: Mapping[str, Column], total_name: str = "rows") -> DataFrame:
-    """One row: total rows and the number of rows matching each predicate."""
-    return df.agg(
-        F.count(F.lit(1)).alias(total_name),
-        *[F.count_if(F.coalesce(c, F.lit(False))).cast("long").alias(n) for n, c in conditions.items()],
-    )
-
-
-def count_by(df: DataFrame, keys: Sequence[str | Column], column: str | None = None,
-             name: str = "rows", drop_null_keys: bool = True) -> DataFrame:
-    """Rows (or non-null ``column`` values) per group; null keys form no group by default."""
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    out = df.groupBy(*key_cols).agg((F.count(column) if column else F.count(F.lit(1))).alias(name))
-    if drop_null_keys:
-        cond = F.lit(True)
-        for c in out.columns[: len(key_cols)]:
-            cond = cond & F.col(c).isNotNull()
-        out = out.where(cond)
-    return out
-
-
 def value_distribution(df: DataFrame, fields: Mapping[str, Column] | Sequence[str],
                        drop_nulls: bool = False) -> DataFrame:
     """(field, value, rows, share) for each listed field; null is a value of its own.

@@ -12,26 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_values(df: DataFrame, conditions: Mapping[str, Iterable[str]]) -> DataFrame:
-    """Keep rows whose columns take one of the listed values (conjunction)."""
-    cond = F.lit(True)
-    for c, values in conditions.items():
-        cond = cond & F.col(c).isin(list(values))
-    return df.where(cond)
-
-
 def drop_values(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     """Remove rows whose ``column`` is one of ``values``; nulls are kept."""
     return df.where(~F.coalesce(F.col(column).isin(list(values)), F.lit(False)))
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def left_join_marked(
     left: DataFrame,
     right: DataFrame,
@@ -73,11 +58,6 @@ def match_audit(joined: DataFrame, join_name: str, marker: str = "_matched") ->
     )
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Drop exact copies only; rows that share a key but differ elsewhere stay."""
-    return df.dropDuplicates()
-
-
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep, per key, the whole row that comes last in ``order``.
 
@@ -110,10 +90,6 @@ def select_periods(
     return df.where(cond)
 
 
-def sort_nulls_last(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
-
-
 def head(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """First ``n`` rows in a total order, for inspection."""
     return df.orderBy(*[F.asc_nulls_last(k) for k in order]).limit(n)

@@ -204,4 +204,3 @@ def append_write_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     return append_ledger(lines, extract_rows(lines))
-
