@@ -2,7 +2,7 @@
 
 A page is cut into blocks of text, each with the path of block elements that leads to it.  Per path, text length and
 punctuation are summed and divided by the number of blocks.  The two ratios are smoothed in page order and fused, and
-the paths above a threshold hold the article.  Short blocks beside them, such as headings, belong to it too.
+the paths above a threshold hold the article.  Short blocks beside or between them, such as headings, belong to it too.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ _OTHER_NAMES = frozenset(
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related reply "
     "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements that are parts of a text; what stands around them belongs to the same text.
+_PARTS = frozenset("section p pre blockquote figure ul ol li dl dt dd table caption thead tbody tfoot tr td th".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。，！？；]")
 _SMOOTH = np.array([0.25, 0.5, 0.25])
 
@@ -83,6 +85,15 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return found
 
 
+def _tag(element: str) -> str:
+    return element.partition(".")[0]
+
+
+def _declared(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path to the outermost article or main element on ``path``; empty if there is none."""
+    return next((path[: i + 1] for i, element in enumerate(path) if _tag(element) in ("article", "main")), ())
+
+
 def main_text(page: str | None, strictness: float = 0.5) -> str:
     """The article of a page, one line per block; empty if there is none.
 
@@ -105,9 +116,16 @@ def main_text(page: str | None, strictness: float = 0.5) -> str:
     for (path, text), value in zip(blocks, fused):
         best[path] = max(best.get(path, 0.0), value)
     content = {path for path, value in best.items() if value >= least}
-    # The element around the path with the most text is the article, with all that stands in it.
-    article = max(content, key=lambda path: sums[path][0])[:-1]
-    return "\n".join(text for path, text in blocks if path in content and len(article) < 2 or path[: len(article)] == article)
+    most = max(content, key=lambda path: sums[path][0])
+    if _declared(most):
+        articles = {_declared(path) for path in content} - {()}
+        return "\n".join(text for path, text in blocks if _declared(path) in articles)
+    # Without such an element, the article is what stands around the most text, and all from the first content to the last.
+    around = most[:-1]
+    while around and _tag(around[-1]) in _PARTS:
+        around = around[:-1]
+    kept = [i for i, (path, _) in enumerate(blocks) if path in content or path[: len(around)] == around]
+    return "\n".join(text for _, text in blocks[kept[0] : kept[-1] + 1])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -163,6 +163,20 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_main_text_keeps_lists_sections_and_tables(around):
+    long, other, short = prose(1, 60) + ".", prose(2, 30) + ".", "A short intro."
+    bodies = {
+        f"<h1>Title</h1><p>{short}</p><ul><li>{long}</li><li><p>{other}</p></li></ul><p>End.</p>": ["Title", short, long, other, "End."],
+        f"<section id=a><h2>One</h2><p>{long}</p></section><section id=b><h2>Two</h2><p>{other}</p></section>": ["One", long, "Two", other],
+        f"<p>{short}</p><table><tr><td>{long}</td><td>7</td></tr></table><blockquote><p>{other}</p></blockquote>": [short, long, "7", other],
+        f"<div id=a><p>{long}</p></div><div id=b><p>{other}</p></div>": [long, other],
+    }
+    for body, want in bodies.items():
+        page = f"<html><body><nav>Home</nav><{around}>{body}</{around}><footer>End</footer></body></html>"
+        assert page_text.main_text(page).split("\n") == want
+
+
 def test_secrets_in_patterns_and_assignments(spark):
     # Made-up credentials.
     texts = [
