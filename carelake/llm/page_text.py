@@ -29,29 +29,69 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An opening tag ends an open element of the same row: a paragraph ends at any block, a list item at the next one.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Elements, and words in class, id or role, that mark what isn't the article.
-_OTHER_TAGS = frozenset("head title nav aside footer form button select textarea menu dialog".split())
+# Elements that aren't the article, and names in class, id or role that mark what isn't.
+_OTHER_TAGS = frozenset("head title nav aside footer button select textarea menu dialog".split())
 _OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related reply "
     "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside these in one name, such as site-footer; has-sidebar tells of something else.
+_BESIDE_NAMES = frozenset(
+    "area author bar block body box buttons consent container item items links list main meta post posts respond signup site text wrapper".split()
+)
+_NEVER_OTHER = frozenset("html body main article".split())
+_SENTENCE = re.compile(r"[.!?…。！？]")
 # Elements that are parts of a text; what stands around them belongs to the same text.
 _PARTS = frozenset("section p pre blockquote figure ul ol li dl dt dd table caption thead tbody tfoot tr td th".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。，！？；]")
 _SMOOTH = np.array([0.25, 0.5, 0.25])
 
 
+def _tag(element: str) -> str:
+    return element.partition(".")[0]
+
+
+def _declared(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path to the outermost article or main element on ``path``; empty if there is none."""
+    return next((path[: i + 1] for i, element in enumerate(path) if _tag(element) in ("article", "main")), ())
+
+
+def _names_other(names: str) -> bool:
+    """Whether one of the names, as a whole, stands for what isn't the article."""
+    found = (set(re.findall("[a-z]+", name)) for name in names.split())
+    return any(words & _OTHER_NAMES and words <= _OTHER_NAMES | _BESIDE_NAMES for words in found)
+
+
+def _without_marked(found: list[tuple[tuple[str, ...], str, tuple[int, ...]]]) -> list[tuple[tuple[str, ...], str]]:
+    """Blocks outside marked elements, but for those elements that the article itself lies in.
+
+    The article is taken to lie where most text has the same marked elements around it, in the main element if there
+    is one.  An article element outside all marked elements settles it.
+    Text outside marked elements counts four times, as an advertisement or comment can be longer than the article, and
+    so does declared text.  Other marked text without a sentence, such as a menu or the labels of a form, doesn't count.
+    """
+    inside = [block for block in found if any(_tag(element) == "main" for element in block[0])] or found
+    sizes: dict[tuple[int, ...], int] = {(): 0}
+    for path, text, marked in inside:
+        if not marked or _declared(path) or _SENTENCE.search(text):
+            sizes[marked] = sizes.get(marked, 0) + len(text) * (1 if marked and not _declared(path) else 4)
+    settled = any(not marked and any(_tag(element) == "article" for element in path) for path, _, marked in inside)
+    around = set(() if settled else max(sizes, key=sizes.__getitem__))
+    return [(path, text) for path, text, marked in found if around.issuperset(marked)]
+
+
 def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """Blocks of text outside menus and the like, with their paths, in page order."""
-    found: list[tuple[tuple[str, ...], str]] = []
-    path: list[tuple[str, bool]] = []  # open block elements, and whether they are or lie in what isn't the article
+    found: list[tuple[tuple[str, ...], str, tuple[int, ...]]] = []
+    # Open block elements, whether they are or lie in one that isn't the article, and the places of marked ones around.
+    path: list[tuple[str, bool, tuple[int, ...]]] = []
     parts: list[str] = []
 
     def close() -> None:
         text = " ".join("".join(parts).split())
         if text and not (path and path[-1][1]):
-            found.append((tuple(tag for tag, _ in path), text))
+            found.append((tuple(element for element, _, _ in path), text, path[-1][2] if path else ()))
         parts.clear()
 
     for token in _TOKEN.finditer(page):
@@ -67,31 +107,25 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         close()
         if token["end"]:
-            places = [i for i, (open_tag, _) in enumerate(path) if open_tag.partition(".")[0] == tag]
+            places = [i for i, (element, _, _) in enumerate(path) if _tag(element) == tag]
             if places:
                 del path[places[-1] :]
             continue
         ends = _ENDS.get(tag, set()) | {"p"}
-        while path and path[-1][0].partition(".")[0] in ends:
+        while path and _tag(path[-1][0]) in ends:
             path.pop()
         if tag in _VOID:
             continue
         names = " ".join(x for m in _NAMES.findall(token["rest"]) for x in m).lower()
-        other = tag in _OTHER_TAGS or bool(_OTHER_NAMES.intersection(re.split(r"[^a-z]+", names)))
+        _, within, marked = path[-1] if path else ("", False, ())
+        other = tag in _OTHER_TAGS
         if tag == "header":
-            other = not any(open_tag.partition(".")[0] in ("article", "main") for open_tag, _ in path)
-        path.append((f"{tag}.{names}" if names else tag, other or bool(path and path[-1][1])))
+            other = not _declared(tuple(element for element, _, _ in path))
+        elif tag == "form" or tag not in _NEVER_OTHER and _names_other(names):
+            marked += (token.start(),)
+        path.append((f"{tag}.{names}" if names else tag, other or within, marked))
     close()
-    return found
-
-
-def _tag(element: str) -> str:
-    return element.partition(".")[0]
-
-
-def _declared(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path to the outermost article or main element on ``path``; empty if there is none."""
-    return next((path[: i + 1] for i, element in enumerate(path) if _tag(element) in ("article", "main")), ())
+    return _without_marked(found)
 
 
 def main_text(page: str | None, strictness: float = 0.5) -> str:

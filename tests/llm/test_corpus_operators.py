@@ -177,6 +177,20 @@ def test_main_text_keeps_lists_sections_and_tables(around):
         assert page_text.main_text(page).split("\n") == want
 
 
+def test_main_text_inside_named_wrappers_and_forms():
+    text, note = prose(1, 40) + ".", prose(2, 9) + "."
+    aside = f'<div class="site-footer"><p>{note}</p></div><form><p>Search</p></form><ul id=comments><li class=comment><article>{note}</article></ul>'
+    for start in (
+        '<body class="no-sidebar">', '<body class="menu">', '<div class="content has-sidebar">', '<article class="post comments-open">',
+        '<article class="related">', "<form id=page>", "<form><article>", '<div class="widget"><form><main>', '<div class="banner"><div>',
+    ):
+        assert page_text.main_text(f"{start}<h1>Title</h1><p>{text}</p>{aside}") == f"Title\n{text}"
+    for tag in ("article", "div"):
+        assert page_text.main_text(f"<div class=ad>{text}</div><{tag}><p>{note} {note}</p></{tag}>") == f"{note} {note}"
+    for page in ("<form><p>Name</p><p>Password</p></form>", "<div class=menu><p>Home</p></div>"):
+        assert page_text.main_text(page) == ""
+
+
 def test_secrets_in_patterns_and_assignments(spark):
     # Made-up credentials.
     texts = [
