@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LAST_ID = (1 << 63) - 1
+_WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _windows(lines: Column, width: int) -> Column:
     """Two 64-bit hashes and the places of the lines of every run of ``width`` lines that aren't blank."""
-    hashed = F.transform(lines, lambda x, i: F.struct(
-        F.xxhash64(F.trim(x)).alias("a"), F.xxhash64(F.lit(1), F.trim(x)).alias("b"), i.alias("place"), (F.trim(x) != "").alias("filled"),
+    stripped = F.transform(lines, lambda x: F.btrim(x, F.lit(_WHITE)))
+    hashed = F.transform(stripped, lambda x, i: F.struct(
+        F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"), i.alias("place"), (x != "").alias("filled"),
     ))
     filled = F.filter(hashed, lambda x: x["filled"])
     length = F.greatest(F.size(filled) - (width - 1), F.lit(0))
@@ -29,7 +31,7 @@ def _windows(lines: Column, width: int) -> Column:
 def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     """Drop the lines of every text that belong to a later occurrence of a window of ``width`` lines.
 
-    Lines are compared without surrounding blanks, and blank lines don't count.  Occurrences are ordered by doc_id
+    Lines are compared without surrounding white space, and blank lines don't count.  Occurrences are ordered by doc_id
     (null last), text and position; the first stays, and the lines that any later one covers go.  A line therefore
     only goes if an equal line stands earlier, so no line is lost from the corpus altogether.
 
@@ -57,7 +59,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     )
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("covered"))
     left = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
-    text = F.when(F.col("covered").isNull(), F.array_join("lines", "\n")).otherwise(F.regexp_replace(left, r"^\s+$", ""))
+    text = F.when(F.col("covered").isNull(), F.array_join("lines", "\n")).otherwise(F.regexp_replace(left, f"^[{_WHITE}]+$", ""))
     return rows.join(later, ["id", "key"], "left").select(
         *[text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in columns],
         F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")).alias("lines_removed"),

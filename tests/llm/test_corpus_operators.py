@@ -76,6 +76,12 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert [r.text for r in got.collect()] == ["a\nb\nc\nd", "x\n\ny", "a", "b\nc", None, "", "", "q\nr"]
 
 
+def test_repeated_lines_with_other_white_space(spark):
+    texts = ["a\nb\nc\nd", "x\r\na\r\nb\r\nc\r\ny\r\n", "\ta\n\t\tb\n\u00a0c\t\nz", "k\r\n\r\nq\r\n\r\nm", "l\r\n\r\nq\r\n\r\nn", "\t\r\na\r\nb\r\nc\r\n\u3000"]
+    got = repeated_lines.remove_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "x\r\ny\r\n", "z", texts[3], texts[4], ""]
+
+
 def test_items_are_found_in_long_texts(spark):
     items = [prose(100 + i, n) for i, n in enumerate((12, 25, 40, 3, 0))] + [None]
     words = items[2].split()
