@@ -18,8 +18,12 @@ _HEX = re.compile(r"[0-9a-f]+")
 KINDS = ("assign", "access", "hex", "literal")
 
 # A name, an assignment sign, and a quoted literal, a bare one or another name.
-_PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]*+)["']?\s*+(?::=|=>|=(?!=)|:(?!:|//))\s*+(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>[\w+/.=~-]++))"""
+_VALUE = r"""(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>[\w+/.=~-]++))"""
+_PAIR = re.compile(r"""(?P<name>[A-Za-z_][\w.-]*+)["']?\s*+(?::=|=>|=(?!=)|:(?!:|//))\s*+""" + _VALUE)
+# The same with a closing bracket or a type before the sign: settings["name"] = "..", name: str | None = "..", name string = "..".
+_TYPE = r"""(?::\s*+(?:&(?:'\w++\s++)?)?[A-Za-z_][\w.]*+(?:\[[^\]\n]*+\]++|<[^>\n]*+>++)?[?!]?(?:\s*+\|\s*+[\w.]++)*+|(?<=\s)string\b)"""
+_FAR_PAIR = re.compile(
+    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)(?:["']\s*+\]\s*+""" + _TYPE + r"""?|\s*+""" + _TYPE + r""")[^\S\n]*+=(?![=>])[^\S\n]*+""" + _VALUE
 )
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 # How much a word in a name hints at a secret.
@@ -51,7 +55,7 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
         return []
     literals: dict[str, tuple[int, int]] = {}
     found = []
-    for pair in _PAIR.finditer(text):
+    for pair in sorted([*_PAIR.finditer(text), *_FAR_PAIR.finditer(text)], key=lambda pair: pair.start()):
         group = pair.lastgroup
         value, span = pair[group], pair.span(group)
         if group == "bare" and value in literals:  # a constant that an earlier line defines

@@ -207,6 +207,19 @@ def test_secrets_in_patterns_and_assignments(spark):
     assert got == ["assign:6:25", "", "access:0:20", "hex:0:24", "", "", "literal:11:23"]
 
 
+@pytest.mark.parametrize("start", [
+    'config["password"] = ', "$db['main']['password']=", "password: str = ", "db_password: Optional[str] = ", "let password: &'static str = ",
+    "const password: string | null = ", "var password string = ", 'settings["password"]: str = ',
+])
+def test_secrets_behind_brackets_and_types(start):
+    secret = "hunter2hunter"  # made up
+    text = f'{start}"{secret}"\n'
+    assert ("literal", len(start) + 1, len(start) + 1 + len(secret)) in secret_scan.find_secrets(text)
+    named = f'DEFAULT = "{secret}"\n{start}DEFAULT\n'
+    assert ("literal", 11, 11 + len(secret)) in secret_scan.find_secrets(named)
+    assert not secret_scan.assigned_secrets(f'config["password"] == "{secret}"')
+
+
 def test_languages_and_quality_on_texts_kept_apart(spark):
     sounds = {"en": ("th", "ing", "ed", "wh"), "de": ("sch", "ung", "ei", "cht"), "fr": ("eau", "que", "oi", "ment"), "es": ("ción", "ado", "ñ", "os")}
     rng = random.Random(1)
