@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,21 +12,48 @@ from pyspark.sql import functions as F
 
 # How a text is split before pairs are merged, as the rank files expect.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of white space from this length on are counted by themselves; the pattern above can't look ahead so far.
+LONG_RUN = 10_000
 # Lengths per block of the histogram; sums run inside blocks and over the blocks' totals.
 _BLOCK = 1024
 
 
+class TokenCounter:
+    """Counts the tokens of whole texts; ``ranks`` holds a .tiktoken file."""
+
+    def __init__(self, ranks: bytes, long_run: int = LONG_RUN) -> None:
+        import tiktoken
+
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        merges = {base64.b64decode(a): int(b) for a, b in pairs}
+        self.encoding, self.white = (
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+            for name, pattern in (("texts", PATTERN), ("white space", r"\s+"))
+        )
+        # What the pattern takes for white space; Python adds four control characters.
+        self.long = re.compile(r"[^\S\x1c-\x1f]{%d,}+" % max(long_run, 2))
+
+    def count(self, text: str) -> int:
+        """Tokens of ``text``; the last character of a run belongs to what follows it, as in the pattern."""
+        total = at = 0
+        for run in self.long.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += len(self.encoding.encode_ordinary(text[at : run.start()])) + len(self.white.encode_ordinary(text[run.start() : end]))
+            at = end
+        return total + len(self.encoding.encode_ordinary(text[at:]))
+
+
 def encoded_lengths(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """doc_id and n_tokens of every text; ``ranks`` holds a .tiktoken file. Null and empty texts have no tokens."""
+    """doc_id and n_tokens of every text, one row per row of ``docs``; ``ranks`` holds a .tiktoken file.
+
+    Null and empty texts have no tokens, an empty table gives no row, and other columns are left out whatever their names.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        pairs = (line.split() for line in shared.value.splitlines() if line)
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+        counter = TokenCounter(shared.value)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column("text")]
+            lengths = [counter.count(t.as_py() or "") for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, n_tokens long")
