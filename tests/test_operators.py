@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from carelake.layout import DIAGNOSES, POS
 from carelake.operators import (
@@ -21,6 +22,7 @@ from carelake.operators import (
     unpivot_slots,
     with_constants,
 )
+from carelake.operators.ordering import numbered
 from carelake.plans import quality_report as Q
 
 
@@ -90,6 +92,17 @@ def test_unpivot_slots_keeps_nulls(spark):
     assert [(r["SEQ"], r["value"]) for r in unpivot_slots(df, ["id"], ["c1", "c2"]).collect()] == [(0, "a"), (1, None)]
 
 
+def test_numbered_rows_have_no_gaps_over_many_partitions(spark):
+    rows = spark.range(0, 5000, numPartitions=13).selectExpr("id", "if(id % 10 = 0, null, (id * 7919) % 1000) as k", "'x' as position")
+    got = numbered(rows, [F.asc_nulls_last("k"), F.desc("id")], "place")
+    want = sorted((r.k is None, r.k or 0, -r.id) for r in rows.collect())
+    in_order = got.collect()  # partition after partition
+    assert [r.place for r in in_order] == list(range(1, 5001))
+    assert [(r.k is None, r.k or 0, -r.id) for r in in_order] == want
+    assert got.rdd.getNumPartitions() > 1
+    assert numbered(rows.limit(0), [F.col("id")]).count() == 0
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
