@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import (
+    chat,
     contamination,
+    importance,
     language,
     page_text,
     pieces,
@@ -18,6 +20,7 @@ from carelake.llm import (
     similar_texts,
     token_lengths,
     vector_search,
+    whitening,
 )
 from carelake.session import read_table
 
@@ -80,11 +83,15 @@ def context_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_lengths.context_limit_totals(lengths)
 
 
+def finite_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vec_id and x, the embedding in doubles, of all rows whose embedding is whole and finite."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    return rows.where(F.forall("x", lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False))))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the highest inner product for every twentieth one, in steps of 1/64 per component."""
-    rows = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
-    finite = F.forall("x", lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False)))
-    rows = rows.where(finite).select("vec_id", F.transform("x", lambda v: F.floor(v * 64)).alias("vector"))
+    rows = finite_embeddings(spark, data_dir).select("vec_id", F.transform("x", lambda v: F.floor(v * 64)).alias("vector"))
     return vector_search.top_inner_products(rows, F.col("vec_id") % 20 == 0, k=20)
 
 
@@ -100,3 +107,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.predict_languages(docs, model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score"
     )
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all documents, those that read like the benchmark first."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return importance.importance_sample(docs, target, percent=10)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight main components of every embedding, in steps of 1/1024 per dimension."""
+    rows = finite_embeddings(spark, data_dir)
+    return whitening.whiten(rows.select("vec_id", F.transform("x", lambda v: F.floor(v * 1024) + 100_000).alias("x")), components=8)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: checksums of the turns and of what a model learns from them."""
+    read = chat.read_conversations(chat.format_conversations(turns))
+    spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
