@@ -245,3 +245,22 @@ SELECT facility_name, count(*) AS reports, count(*) FILTER (WHERE rows = 0) AS e
   CAST(sum(rows) AS BIGINT) AS total_rows
 FROM f GROUP BY facility_name
 """
+
+
+def _export_counts_sql(name: str, sql: str, columns: list[str], filled: str = "0") -> str:
+    """Rows and filled fields per facility of an export; ``filled`` counts fields that are shown although they are null."""
+    fields = " + ".join(f"CAST(nullif(CAST({c} AS VARCHAR), '') IS NOT NULL AND CAST({c} AS VARCHAR) <> 'nan' AS INT)" for c in columns)
+    return f"""SELECT '{name}' AS export, nullif(facility_name, '') AS facility_name, count(*) AS rows,
+  CAST(sum({fields} + {filled}) AS BIGINT) AS filled_fields FROM ({sql}) GROUP BY ALL"""
+
+
+_SPINE = ["facility_name", "facility_abbreviation", "medicare_id", "year_quarter", "metric_code", "benchmark", "metric_description"]
+_MEASURES = ["qualified", "observed_src", "expected_src", "oe_ratio_src", "observed", "expected", "oe_ratio", "bench", "average_observed", "average_expected"]
+_SCORECARD = ["medicare_id", "facility_name", "facility_abbreviation", "metric_code", "metric_description", "rolling_year",
+              "sir", "sir_display", "expected_sir", "observed_c", "expected_c"]
+CHECK_EXPORTS_SQL = "\nUNION ALL\n".join([
+    _export_counts_sql("trend_table", TREND_TABLE_SQL, ["lu_key", *_SPINE, *_MEASURES]),
+    _export_counts_sql("trend_spine", TREND_SPINE_SQL, _SPINE),
+    _export_counts_sql("trend_facts", PREPARE_QUARTER_METRICS_SQL, [*_SPINE, *_MEASURES]),
+    _export_counts_sql("infection_scorecard", INFECTION_SCORECARD_SQL, _SCORECARD, "CASE WHEN metric_code = 'I' THEN 2 ELSE 0 END"),
+])

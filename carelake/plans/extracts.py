@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.dates import is_bad_date_text, parse_date
 from carelake.layout import DATE_COLUMNS
+from carelake.operators.ordering import numbered
 from carelake.operators.profiling import date_summary
 from carelake.operators.relational import keep_last
 from carelake.plans.common import JobRun, finished_run, materialize, table, v
@@ -97,6 +98,12 @@ def write_merged_extract(merged: DataFrame, path: str) -> None:
     write_delimited(out, path)
 
 
+def chronological(merged: DataFrame) -> DataFrame:
+    """Merged rows by calendar date of discharge, undated ones last, then by PCN, with their ``position`` from 1 on."""
+    dated = merged.withColumn("discharge_date", parse_date(v("DISDATE")))
+    return numbered(dated, [F.asc_nulls_last("discharge_date"), F.asc_nulls_last("PCN")])
+
+
 def bad_date_fields(rows: DataFrame, columns=DATE_COLUMNS) -> DataFrame:
     """(line_id, file_name, line_no, column_name, value) for date text that does not parse."""
     stacked = rows.select(
@@ -196,6 +203,16 @@ def append_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+def chronological_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the merged rows in calendar order as a '|' file and return each account's place in it."""
+    run = JobRun(spark, "chronological_extract", data_dir, INPUTS)
+    placed = chronological(merge_latest(extract_rows(_lines(spark, data_dir))))
+    write_delimited(placed.select(*layout_columns()), run.path("extract"))
+    places = materialize(placed.select("position", "PCN", "discharge_date"), run.path("places"))
+    run.finish()
+    return places
+
+
 def append_write_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Written merged file: lines against rows + one header line."""
     return spark.read.parquet(finished_run(spark, "append_extracts", data_dir, INPUTS, append_extracts_job) + "/write_check")

@@ -42,7 +42,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "|", null_tokens:
     """Read an extract written by ``write_delimited``; blanks and missing-value tokens are null."""
     names = spark.read.options(**_options(sep)).csv(f"{path}/header").first()
     schema = StructType([StructField(n, StringType()) for n in names])
-    rows = spark.read.schema(schema).options(**_options(sep)).csv(f"{path}/rows")
+    rows = spark.read.schema(schema).options(**_options(sep), multiLine=True).csv(f"{path}/rows")
     return rows.replace({t: None for t in null_tokens}) if null_tokens else rows
 
 
@@ -56,15 +56,12 @@ def file_line_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_check(spark: SparkSession, path: str, rows: int) -> DataFrame:
-    """Compare a written directory's lines with rows + one header line."""
-    counts = file_line_counts(spark, path)
-    return counts.agg(
-        F.sum("lines").alias("lines"),
-        F.count(F.lit(1)).alias("part_files"),
-    ).select(
-        "lines",
-        "part_files",
-        F.lit(rows).cast("long").alias("rows"),
-        (F.col("lines") == F.lit(rows) + 1).alias("passed"),
-    )
+def write_check(spark: SparkSession, path: str, rows: int, sep: str = "|") -> DataFrame:
+    """Compare the lines of a written extract with rows + one header line; a value with line breaks counts as one line.
+
+    Records are only told apart field by field if there are more physical lines than expected.
+    """
+    counts = file_line_counts(spark, path).agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"), F.count(F.lit(1)).alias("part_files"))
+    found = counts.first()
+    lines = found.lines if found.lines == rows + 1 else read_delimited(spark, path, sep).count() + 1
+    return spark.createDataFrame([(lines, found.part_files, rows, lines == rows + 1)], "lines long, part_files long, rows long, passed boolean")

@@ -11,6 +11,8 @@ never shuffled for parsing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,14 @@ def delivery_start(file_name: str | Column = "file_name") -> Column:
     return F.regexp_extract(c, r"_4800_([0-9]{8})", 1)
 
 
-def header_table(lines: DataFrame) -> DataFrame:
-    """One row per file: header field list, field count and layout index array."""
+def header_table(lines: DataFrame, columns: Sequence[str] = CANONICAL_LAYOUT) -> DataFrame:
+    """One row per file: header field list, field count and the place of each of ``columns`` in the header (0: none)."""
     header = split_fields("line")
     return lines.where(F.col("line_no") == 1).select(
         "file_name",
         header.alias("header"),
         F.size(header).alias("n_fields"),
-        F.transform(layout_array(), lambda c: F.array_position(header, c).cast("int")).alias("field_index"),
+        F.transform(F.array(*map(F.lit, columns)), lambda c: F.array_position(header, c).cast("int")).alias("field_index"),
     )
 
 

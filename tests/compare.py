@@ -23,7 +23,7 @@ def norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return float(f"{value:.9g}")
+        return float(f"{value * (1 + 1e-12):.9g}")  # so that halves round alike after any order of summing
     if isinstance(value, int):
         return float(value)
     if isinstance(value, dt.datetime):

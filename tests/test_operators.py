@@ -94,12 +94,16 @@ def test_unpivot_slots_keeps_nulls(spark):
 
 def test_numbered_rows_have_no_gaps_over_many_partitions(spark):
     rows = spark.range(0, 5000, numPartitions=13).selectExpr("id", "if(id % 10 = 0, null, (id * 7919) % 1000) as k", "'x' as position")
-    got = numbered(rows, [F.asc_nulls_last("k"), F.desc("id")], "place")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = numbered(rows, [F.asc_nulls_last("k"), F.desc("id")], "place")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = sorted((r.k is None, r.k or 0, -r.id) for r in rows.collect())
     in_order = got.collect()  # partition after partition
     assert [r.place for r in in_order] == list(range(1, 5001))
     assert [(r.k is None, r.k or 0, -r.id) for r in in_order] == want
-    assert got.rdd.getNumPartitions() > 1
+    assert len({r.part for r in got.select(F.spark_partition_id().alias("part")).collect()}) > 1
     assert numbered(rows.limit(0), [F.col("id")]).count() == 0
 
 
