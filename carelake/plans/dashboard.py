@@ -223,7 +223,7 @@ def cohort_reconciliation(prepared_q: DataFrame, reference_codes: DataFrame, cfg
     )
     is_spine = F.col("__spine")
     s = stacked.agg(
-        F.sum(F.when(is_spine, parent_weight)).alias("expected_cohorts"),
+        F.coalesce(F.sum(F.when(is_spine, parent_weight)), F.lit(0)).alias("expected_cohorts"),
         F.count_if(is_spine & F.col("metric_code").isin(children)).alias("actual_cohorts"),
         F.count_if(is_spine).alias("spine_rows"),
         F.count_if(is_spine & F.col("metric_description").isNotNull()).alias("described"),

@@ -37,7 +37,8 @@ class InfectionConfig:
 
 
 DEFAULT = InfectionConfig()
-# Counts are summed as decimals: exact, and the same whatever order rows arrive in.
+# Counts are summed as decimals: exact, and the same whatever order rows arrive in.  Digits beyond the twelfth place
+# after the point are rounded.
 SUM_TYPE = "decimal(38,12)"
 SCORECARD_COLUMNS = ("medicare_id", "facility_name", "facility_abbreviation", "metric_code", "metric_description",
                      "rolling_year", "sir", "sir_display", "expected_sir", "observed_c", "expected_c")

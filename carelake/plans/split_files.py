@@ -103,8 +103,8 @@ def detail_coverage(discharges: DataFrame, diagnoses: DataFrame, procedures: Dat
         )
         per_key = both.groupBy(*KEYS).agg(F.sum("__h").alias("h"), F.max("__d").alias("has_d"))
         agg = per_key.agg(
-            F.sum("h").cast("long").alias("header_rows"),
-            F.sum("has_d").cast("long").alias("detail_accounts"),
+            F.coalesce(F.sum("h"), F.lit(0)).cast("long").alias("header_rows"),
+            F.coalesce(F.sum("has_d"), F.lit(0)).cast("long").alias("detail_accounts"),
             F.sum(F.when(F.col("has_d") == 1, F.col("h")).otherwise(0)).cast("long").alias("matched"),
         )
         out.append(

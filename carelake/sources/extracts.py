@@ -89,10 +89,14 @@ def extract_rows(lines: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
     return parsed.where("fields_ok").select("line_id", "file_name", "line_no", "layout_values")
 
 
-def extract_rejects(lines: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
-    """Quarantined data lines: field count differs from the header's."""
-    parsed = parse_extract_lines(lines, null_tokens)
-    return parsed.where(~F.col("fields_ok")).select("line_id", "file_name", "line_no", "n_fields", "header_fields")
+def extract_rejects(lines: DataFrame) -> DataFrame:
+    """Quarantined data lines: field count differs from the header's.  Only separators are counted, nothing is parsed."""
+    headers = header_table(lines).select("file_name", F.col("n_fields").alias("header_fields"))
+    n_fields = (F.length("line") - F.length(F.replace("line", F.lit("|"))) + 1).cast("int")
+    data = lines.where(F.col("line_no") > 1).select("line_id", "file_name", "line_no", n_fields.alias("n_fields"))
+    return data.join(broadcast_if_small(headers, MAX_BROADCAST_FILES), "file_name").where(F.col("n_fields") != F.col("header_fields")).select(
+        "line_id", "file_name", "line_no", "n_fields", "header_fields"
+    )
 
 
 def line_counts(lines: DataFrame) -> DataFrame:

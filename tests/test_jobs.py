@@ -154,7 +154,7 @@ def test_incremental_merge_resumes_and_ignores_reruns(spark, sf001, tmp_path):
     got_rows = Counter((r["PCN"], r["file_name"], r["line_no"]) for r in again.collect())
     want_rows = Counter((r["PCN"], r["file_name"], r["line_no"]) for r in want.collect())
     assert got_rows == want_rows
-    assert I.MergeTarget(spark, state).applied().count() == len(files)
+    assert I.MergeTarget(spark, state).state.read().count() == len(files)
 
 
 def test_written_extract_has_one_header(spark, sf001):
