@@ -1,21 +1,28 @@
 """Exact top-k search by inner product with a pivot table.
 
-Every vector's distances to a set of pivots are computed first.  By the triangle inequality they bound the distance
-of a query and a candidate from below, and so their inner product from above.  A query evaluates candidates in the
-order of that bound and stops when no bound reaches its k-th best score.
+Every vector's distances to many pivots are computed once and stored beside it.  By the triangle inequality each pivot
+bounds the distance of a query and a candidate from below, and so their inner product from above; the tightest bound
+counts.  A query evaluates candidates in the order of that bound and stops when no bound reaches its k-th best score.
+A few pivots are looked at first, and the others only for candidates that these leave.
+
+How many candidates the bounds rule out depends on the vectors: nearly all if they form clusters, few if they lie at
+random in many dimensions.
 
 Queries and candidates meet in blocks of a fixed size, so no task holds more than one block of either.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 16
-QUERY_BLOCK = 1024
+PIVOTS = 64
+FIRST_PIVOTS = 8
+QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 8192
 # Candidates that a query evaluates first; every further step takes sixteen times as many.
 _STEP = 256
@@ -31,28 +38,48 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _best(query: int, vector: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best candidates, ties to the smaller id."""
-    left = np.flatnonzero(ids != query)
-    kept, scores, step, least = left[:0], np.empty(0), _STEP, -np.inf
-    while len(left):
-        if len(left) > step:
-            parted = left[np.argpartition(-bounds[left], step)]
-            now, left = parted[:step], parted[step:]
-        else:
-            now, left = left, left[:0]
-        step *= 16
-        # Picking rows costs more than multiplying all of them once many are asked for.
-        fresh = vectors[now] @ vector if 8 * len(now) < len(ids) else (vectors @ vector)[now]
-        good = fresh >= least
-        kept = np.concatenate([kept, now[good]])
-        scores = np.concatenate([scores, fresh[good]])
-        order = np.lexsort((ids[kept], -scores))[:k]
-        kept, scores = kept[order], scores[order]
-        if len(kept) == k:
-            least = scores[-1]
-            left = left[bounds[left] >= least]
-    return ids[kept], scores
+def _bounds(totals: np.ndarray, far: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """Upper bounds of inner products, from squared norms in sum and from distances to pivots (one row per pivot)."""
+    apart = np.abs(far - distances[:, None]).max(0)
+    # Raised by more than rounding can take from it.
+    return (totals - apart**2) / 2 + 1e-5 * totals + 0.5
+
+
+class Candidates:
+    """A block of candidates with their distances to the pivots."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
+        self.ids, self.vectors, self.norms = ids, vectors, (vectors**2).sum(1)
+        self.far = np.ascontiguousarray(distances.T, np.float32)
+        self.evaluated = 0
+
+    def best(self, query: int, vector: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best candidates but the query itself, ties to the smaller id."""
+        ids, totals, distances = self.ids, self.norms + vector @ vector, distances.astype(np.float32)
+        bounds = _bounds(totals, self.far[:FIRST_PIVOTS], distances[:FIRST_PIVOTS])
+        left = np.flatnonzero(ids != query)
+        kept, scores, step, least = left[:0], np.empty(0), _STEP, -np.inf
+        while len(left):
+            if len(left) > step:
+                parted = left[np.argpartition(-bounds[left], step)]
+                now, left = parted[:step], parted[step:]
+            else:
+                now, left = left, left[:0]
+            self.evaluated += len(now)
+            # Picking rows costs more than multiplying all of them once many are asked for.
+            fresh = self.vectors[now] @ vector if 8 * len(now) < len(ids) else (self.vectors @ vector)[now]
+            good = fresh >= least
+            kept, scores = np.concatenate([kept, now[good]]), np.concatenate([scores, fresh[good]])
+            order = np.lexsort((ids[kept], -scores))[:k]
+            kept, scores = kept[order], scores[order]
+            if len(kept) == k:
+                least = scores[-1]
+                left = left[bounds[left] >= least]
+                if step == _STEP and len(left):
+                    bounds[left] = np.minimum(bounds[left], _bounds(totals[left], self.far[FIRST_PIVOTS:, left], distances[FIRST_PIVOTS:]))
+                    left = left[bounds[left] >= least]
+            step *= 16
+        return ids[kept], scores
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -60,7 +87,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
 
     ``vectors`` has vec_id and vector, an array of integers; rows with ``is_query`` are queries, and every row with
     another vec_id is a candidate.  Ties go to the smaller vec_id.  Rows without an id or a vector take no part,
-    repeated rows count once, and vectors only meet others of their length.
+    repeated rows count once, and vectors only meet others of their length.  An empty table gives no row, and other columns
+    are left out whatever their names.
     """
     rows = vectors.where("vec_id is not null and size(vector) > 0").select(F.col("vec_id").cast("long"), "vector", is_query.alias("is_query"))
     rows = rows.withColumn("length", F.size("vector")).distinct().checkpoint()
@@ -73,32 +101,39 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     for row in chosen.collect():
         pivots.setdefault(row.length, []).append(row.vector)
 
+    def measure(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in groups:
+            lists, lengths = batch.column("vector"), batch.column("length").to_numpy()
+            values, ends = lists.flatten().to_numpy().astype(np.float64), np.cumsum(lengths)
+            distances: list[np.ndarray] = [np.empty(0, np.float32)] * len(lengths)
+            for length in np.unique(lengths):
+                places = np.flatnonzero(lengths == length)
+                points = values[(ends[places] - length)[:, None] + np.arange(length)]
+                for place, found in zip(places, _distances(points, np.array(pivots[length], np.float64)).astype(np.float32)):
+                    distances[place] = found
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(distances, pa.list_(pa.float32()))], [*batch.schema.names, "distances"])
+
+    # The pivot table: computed once per vector, however many blocks it meets.
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    rows = rows.mapInArrow(measure, f"{fields}, distances array<float>").checkpoint()
+
     place, query_place = F.pmod(F.xxhash64("vec_id"), F.col("parts")), F.pmod(F.xxhash64("vec_id"), F.col("query_parts"))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     candidates = rows.select(
         F.col("length").alias("in_length"), place.alias("in_part"), every("query_parts").alias("in_query_part"),
-        F.col("vec_id").alias("id"), F.col("vector").alias("point"),
+        F.col("vec_id").alias("id"), F.col("vector").alias("point"), "distances",
     )
     queries = rows.where("is_query").select(
         F.col("length").alias("of_length"), every("parts").alias("of_part"), query_place.alias("of_query_part"),
-        F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"),
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), "distances",
     )
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if left.num_rows and right.num_rows:
-            ids, points = left.column("id").to_numpy(), _matrix(left, "point")
-            fixed = np.array(pivots[points.shape[1]], np.float64)
-            far, norms = _distances(points, fixed).T.astype(np.float32), (points**2).sum(1)
-            gaps = np.empty_like(far)
-            asked = _matrix(right, "asked")
-            for query, vector, distances in zip(right.column("query_id").to_numpy(), asked, _distances(asked, fixed)):
-                np.subtract(far, distances[:, None].astype(np.float32), out=gaps)
-                apart = np.abs(gaps, out=gaps).max(0)
-                total = norms + vector @ vector
-                # The bound is raised by more than rounding can take from it.
-                bounds = (total - apart**2) / 2 + 1e-5 * total + 0.5
-                best, scores = _best(query, vector, ids, points, bounds, k)
+            candidates = Candidates(left.column("id").to_numpy(), _matrix(left, "point"), _matrix(left, "distances"))
+            for query, vector, distances in zip(right.column("query_id").to_numpy(), _matrix(right, "asked"), _matrix(right, "distances")):
+                best, scores = candidates.best(query, vector, distances, k)
                 found.append((np.full(len(best), query), best, scores.astype(np.int64)))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -108,6 +109,19 @@ def test_pieces_equal_the_library_and_decode_exactly(spark):
     assert all(r.exact and r.decoded == (t or "") for r, t in zip(got, texts))
 
 
+def test_encoder_remembers_few_and_only_short_words(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(pieces, "REMEMBERED_STEPS", 40)
+    transducer = pieces.PieceTransducer(model_file())
+    fresh = pieces.PieceTransducer(model_file())
+    texts = [prose(i, 30) + f" {'qz' * 20_000}{i} word{i} #{i * 7919}" for i in range(20)]
+    for text in texts:
+        assert transducer.decode(transducer.encode(text)) == text
+    assert max(len(transducer.known), len(transducer.known_before)) <= 50 and len(transducer.steps) <= 40
+    assert max(map(len, transducer.known | transducer.known_before)) <= pieces.REMEMBERED_LENGTH
+    assert transducer.encode(texts[3]).tolist() == fresh.encode(texts[3]).tolist()
+
+
 def test_unigram_path_is_the_lightest_of_all():
     from sentencepiece import sentencepiece_model_pb2 as pb
 
@@ -130,6 +144,22 @@ def test_unigram_path_is_the_lightest_of_all():
         assert -sum(scores[names[i]] for i in transducer.encode(text)) == pytest.approx(lightest("▁" + text))
 
 
+def rank_file():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+def test_token_counts_with_long_white_space(spark):
+    plain, cut = token_lengths.TokenCounter(rank_file(), 10**9), token_lengths.TokenCounter(rank_file(), 3)
+    runs = ["   ", " \n\n  ", "\t\t\t\t", "     ", "\r\n\r\n", "\x1c\x1c  \x1c", "\u00a0\u2003   ", " "]
+    texts = [a.join(("x", "don't", "12", "", "é!", "")) + b for a, b in itertools.product(runs, [*runs, ""])]
+    assert [cut.count(t) for t in texts] == [len(plain.encoding.encode_ordinary(t)) for t in texts]
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, None, ""]
+    got = token_lengths.encoded_lengths(table(spark, texts), rank_file()).orderBy("doc_id").collect()
+    assert [r.n_tokens for r in got[2:]] == [0, 0] and all(r.n_tokens > 0 for r in got[:2])
+    assert token_lengths.encoded_lengths(table(spark, texts).limit(0), rank_file()).count() == 0
+
+
 def test_totals_for_every_context_limit(spark):
     lengths = [0, 0, 1, 5, 5, 1023, 1024, 1025, 70000]
     got = token_lengths.context_limit_totals(spark.createDataFrame([(x,) for x in lengths], "n_tokens long")).collect()
@@ -156,6 +186,55 @@ def test_vector_search_equals_brute_force(spark):
     assert not found
 
 
+def test_pivots_rule_out_other_clusters():
+    rng = np.random.default_rng(4)
+    centres = rng.integers(-3000, 3000, (40, 16))
+    points = (centres[rng.integers(0, 40, 8000)] + rng.integers(-40, 40, (8000, 16))).astype(float)
+    pivots = points[:: len(points) // vector_search.PIVOTS][: vector_search.PIVOTS]
+    distances = vector_search._distances(points, pivots)
+    candidates = vector_search.Candidates(np.arange(8000), points, distances)
+    for query in range(0, 8000, 400):
+        ids, scores = candidates.best(query, points[query], distances[query], 20)
+        every = points @ points[query]
+        want = [i for i in np.lexsort((np.arange(8000), -every)) if i != query][:20]
+        assert ids.tolist() == want and scores.tolist() == every[want].tolist()
+    assert candidates.evaluated < 20 * 8000 / 4
+
+
+def test_vector_search_in_small_steps_and_empty_tables(spark):
+    vectors = spark.range(60).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7, F.lit(-1)).alias("vector"), F.lit(1).alias("length"))
+    got = vector_search.top_inner_products(vectors, F.col("vec_id") == 6, 3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(13, 37), (20, 37), (27, 37)]
+    assert vector_search.top_inner_products(vectors.limit(0), F.col("vec_id") == 6).count() == 0
+    assert vector_search.top_inner_products(vectors, F.lit(False)).count() == 0
+
+
+def test_main_text_without_names_or_article_follows_the_ratios():
+    links = "".join(f"<li><a href=/{i}>{prose(i, 2)}</a></li>" for i in range(150))
+    text = [prose(i, 25).replace(" ", ", ", 4) + ". " + prose(i + 50, 6) + "." for i in range(3)]
+    page = f"<div><ul>{links}</ul></div><div><h2>Title</h2>{''.join(f'<p>{t}</p>' for t in text)}</div><div><i>2020</i></div>"
+    assert len(links) > sum(map(len, text))
+    assert page_text.main_text(page).split("\n") == ["Title", *text]
+
+
+def test_main_text_leaves_out_advertisements_and_comments_inside():
+    text = prose(3, 30) + "."
+    for other in ("<div class=comments-section><p>Nice.</p></div>", "<ul class='user-comments'><li>Hm.</ul>", "<div class=ad-slot>Buy.</div>"):
+        assert page_text.main_text(f"<article><p>{text}</p>{other}<p>End.</p></article>") == f"{text}\nEnd."
+    assert page_text.main_text(f"<article><p>{text} <span class=ad>Buy <span>now</span></span>End.</p></article>") == f"{text} End."
+    assert page_text.main_text(f"<div><div id=header>Site</div><p>{text}</p></div>") == text
+    assert page_text.main_text(f'<article><p class="x"">{text}<p title=it\'s>End.</article>') == f"{text}\nEnd."
+
+
+def test_any_page_is_read_in_linear_time(spark):
+    start = time.monotonic()
+    for unit in ("<div>", "<div class=menu>", '<p title="a', "<a href='", "</x>", "<div></x>", "<!--", "<script>", "<span class=ad>", "<li>a", '<b ="'):
+        assert page_text.main_text("<p>Start.</p>" + unit * 50_000).startswith("Start.")
+    assert time.monotonic() - start < 40
+    pages = spark.createDataFrame([], "page_id long, url string, html string, text int")
+    assert page_text.extract_main_text(pages).count() == 0
+
+
 def test_main_text_of_pages(spark):
     page = (
         '<html><head><title>t</title></head><body><header>Site</header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies.</div>'
@@ -220,6 +299,74 @@ def test_secrets_behind_brackets_and_types(start):
     assert not secret_scan.assigned_secrets(f'config["password"] == "{secret}"')
 
 
+def test_secrets_read_as_tokens():
+    # Made-up credentials.
+    cases = {
+        'pwd = "ab\\"cd9XyZ12"': ['ab\\"cd9XyZ12'], 'pwd = """ab"cd9XyZ12"""': ['ab"cd9XyZ12'], "it's pwd: 'ab9cd9XyZ12'": ["ab9cd9XyZ12"],
+        "passphrase = 'correct horse battery staple'": ["correct horse battery staple"], 'pwd = "please enter your password"': [],
+        'login(user="me", pwd=b"ab9cd9XyZ12")': ["ab9cd9XyZ12"], '{"pwd": "ab9cd9XyZ12", "n": 1}': ["ab9cd9XyZ12"], 'pwd == "ab9cd9XyZ12"': [],
+        "pwd: Dict[str, str] = 'ab9cd9XyZ12'": ["ab9cd9XyZ12"], "db_pwd: ab9cd9XyZ12\nn: 1": ["ab9cd9XyZ12"], "http://host/pwd:8080": [],
+    }
+    for text, want in cases.items():
+        assert [text[a:b] for a, b in secret_scan.assigned_secrets(text)] == want, text
+
+
+def test_secret_patterns_equal_plain_matching():
+    """The spans of the three patterns against a search that tries every start and end."""
+    rng = random.Random(4)
+    parts = ["token", "Secret", "api_key", "apikey", "=", ":", " ", '"', "'", "AKIA" + "Z9" * 8, "AKIA", "0af1" * 6, "abc", "x", "\n", "F00", "é", "password"]
+
+    def run(text, at, letters):
+        end = at
+        while end < len(text) and text[end] in letters:
+            end += 1
+        return end
+
+    value = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+
+    def assigned(text, at):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at : at + len(name)].lower() == name:
+                end = at + len(name)
+                end = run(text, end + (text[end : end + 1] in ("'", '"') and text[end : end + 1] != ""), " ")
+                if text[end : end + 1] not in (":", "=") or end >= len(text):
+                    return None
+                end = run(text, end + 1, " ")
+                end += text[end : end + 1] != "" and text[end] in "'\""
+                last = run(text, end, value)
+                return (last, last - end >= 6) if last > end else None
+        return None
+
+    def plain(text):
+        found, at = [], 0
+        while at < len(text):
+            hit = assigned(text, at)
+            if hit and hit[1]:
+                found.append(("assign", at, hit[0]))
+            at = hit[0] if hit else at + 1
+        for kind, start, letters, least in (("access", "AKIA", value[:26] + "0123456789", 20), ("hex", "", "0123456789abcdef", 24)):
+            at = 0
+            while at < len(text):
+                end = run(text, at + len(start), letters) if text.startswith(start, at) else at
+                if end - at >= least:
+                    found.append((kind, at, end))
+                at = end if end > at + len(start) else at + 1
+        return sorted(found, key=lambda s: (s[1], secret_scan.KINDS.index(s[0])))
+
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert [s for s in secret_scan.find_secrets(text) if s[0] != "literal"] == plain(text), text
+
+
+def test_secret_scan_takes_any_text_in_linear_time(spark):
+    units = ["a", '"', '\\"', "'", "a=", '"""\\', "password ", " ", "[a:", "key=abcdefgh;"]
+    start = time.monotonic()
+    for unit in units:
+        secret_scan.find_secrets(unit * (500_000 // len(unit)) + "=x")
+    assert time.monotonic() - start < 30
+    assert secret_scan.scan_secrets(table(spark, []).withColumn("spans", F.lit(1))).count() == 0
+
+
 def test_languages_and_quality_on_texts_kept_apart(spark):
     sounds = {"en": ("th", "ing", "ed", "wh"), "de": ("sch", "ung", "ei", "cht"), "fr": ("eau", "que", "oi", "ment"), "es": ("ción", "ado", "ñ", "os")}
     rng = random.Random(1)
