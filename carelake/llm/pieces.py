@@ -14,17 +14,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-# Words whose encoding a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 800_000
-REMEMBERED_STEPS = 600_000
+# What a task remembers, at most about 100 MB: the ids of short words, in two generations of this many, and which
+# pieces may follow each other.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_LENGTH = 32
+REMEMBERED_STEPS = 300_000
 _UNKNOWN_PENALTY = 10.0
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 
@@ -55,15 +57,17 @@ class PieceTransducer:
             else " ⁇ ".encode() if p.type == _UNKNOWN else p.piece.replace(BLANK, " ").encode()
             for p in proto.pieces
         ]
-        self.starts = {p[:i] for p in self.arcs for i in range(1, len(p) + 1)}
+        # Every beginning of a piece, with the piece's id where it is one itself.
+        self.starts = dict.fromkeys((p[:i] for p in self.arcs for i in range(1, len(p))), -1) | self.arcs
         self.unknown_weight = _UNKNOWN_PENALTY - min(self.scores[i] for i in self.arcs.values())
         # No piece goes on after a blank or holds a line break, so texts fall apart there into words.
         apart = not any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.arcs)
         lines = "\n" if not any("\n" in p for p in self.arcs) else ""
-        self.word = re.compile(f"{BLANK}*[^{BLANK}{lines}]+|{BLANK}+" + "|\n" * bool(lines) if apart else r"(?s).+")
+        self.word = re.compile(f" *[^ {lines}]+| +" + "|\n" * bool(lines) if apart else r"(?s).+")
         self.made: dict[str, tuple[float, str, str] | None] = {}
-        self.steps: dict[tuple[str, str], float] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.steps: dict[int, bool] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
 
     def _merge(self, piece: str) -> tuple[float, str, str] | None:
         """When the merges have made ``piece``, and of which two parts; None if they never do."""
@@ -100,49 +104,72 @@ class PieceTransducer:
             a, a_end = a_next, a_made
         return True
 
-    def _step(self, before: str, piece: str) -> float:
-        """Weight of going on from one arc to the next."""
-        if not self.merges:
-            return -self.scores[self.arcs[piece]] if piece in self.arcs else self.unknown_weight
-        return 0.0 if self._merge(piece) and (not before or self._apart(before, piece)) else inf
+    def _fits(self, before: str, piece: str) -> bool:
+        """Whether the merges leave ``piece`` whole behind ``before``, so that the weight between them is finite."""
+        return bool(self._merge(piece)) and (not before or self._apart(before, piece))
 
-    def shortest_path(self, word: str) -> tuple[int, ...]:
-        """Ids of the best path through the lattice of ``word``, which is normalised already.
+    def _merged_path(self, word: str) -> list[int]:
+        """Where the piece that ends at each place starts, in a byte-pair model.
 
-        In a byte-pair model all finite paths weigh nothing, so the first to arrive is the shortest; the search goes
-        on from the furthest place.  In a unigram model every place keeps its best way in.
+        All finite paths weigh nothing, and only one leads to any place, so the first to arrive is the shortest.
+        Longer arcs are tried first.
         """
-        end, steps, arcs, starts = len(word), self.steps, self.arcs, self.starts
-        weight, ways = [0.0] + [inf] * end, [()] + [None] * end
-        open_places = [0]
-        while open_places:
-            i = open_places.pop()
-            if i == end:
-                break
-            before = ways[i][1] if i else ""
+        end, starts, steps, size = len(word), self.starts, self.steps, len(self.spelled) + 1
+        unknown = -size * size  # a character that is no piece; steps from and to it have negative keys and aren't kept
+        since, last = [0] * (end + 1), [None] * (end + 1)
+        last[0], at = size - 1, 0
+        open_arcs: list[tuple[int, int, int]] = []
+        while at < end:
+            piece = starts.get(word[at], -1)
+            open_arcs.append((at, at + 1, piece if piece >= 0 else unknown))
+            for j in range(at + 2, end + 1):
+                piece = starts.get(word[at:j])
+                if piece is None:
+                    break
+                if piece >= 0:
+                    open_arcs.append((at, j, piece))
+            fits = False
+            while not fits:
+                i, at, piece = open_arcs.pop()
+                if last[at] is None:
+                    step = last[i] * size + piece
+                    fits = steps.get(step)
+                    if fits is None:
+                        fits = self._fits(word[since[i] : i], word[i:at])
+                        if step >= 0:
+                            if len(steps) >= REMEMBERED_STEPS:
+                                steps.clear()
+                            steps[step] = fits
+            since[at], last[at] = i, piece
+        return since
+
+    def _lightest_path(self, word: str) -> list[int]:
+        """Where the piece that ends at each place starts, if every arc weighs its score."""
+        end, starts, scores = len(word), self.starts, self.scores
+        weight, since = [0.0] + [inf] * end, [0] * (end + 1)
+        for i in range(end):
             for j in range(i + 1, end + 1):
-                piece = word[i:j]
-                if j > i + 1:
-                    if piece not in starts:
-                        break
-                    if piece not in arcs:
-                        continue
-                step = steps.get((before, piece))
-                if step is None:
-                    if len(steps) >= REMEMBERED_STEPS:
-                        steps.clear()
-                    step = steps[before, piece] = self._step(before, piece)
-                if weight[i] + step < weight[j]:
-                    weight[j], ways[j] = weight[i] + step, (i, piece)
-                    if self.merges:
-                        open_places.append(j)
-            if not self.merges:
-                open_places.append(i + 1)
-        path, at = [], end
+                piece = starts.get(word[i:j])
+                if piece is None and j > i + 1:
+                    break
+                if piece is not None and piece >= 0:
+                    total = weight[i] - scores[piece]
+                elif j == i + 1:
+                    total = weight[i] + self.unknown_weight
+                else:
+                    continue
+                if total < weight[j]:
+                    weight[j], since[j] = total, i
+        return since
+
+    def shortest_path(self, word: str) -> list[int]:
+        """Ids of the best path through the lattice of ``word``, which is normalised already."""
+        since = self._merged_path(word) if self.merges else self._lightest_path(word)
+        path, at = [], len(word)
         while at:
-            at, piece = ways[at]
-            path.append(piece)
-        return tuple(chain.from_iterable(self._ids(p) for p in reversed(path)))
+            path.append(word[since[at] : at])
+            at = since[at]
+        return [number for piece in reversed(path) for number in self._ids(piece)]
 
     def _ids(self, piece: str) -> list[int]:
         if piece in self.arcs:
@@ -150,22 +177,24 @@ class PieceTransducer:
         data = piece.encode("utf-8", "replace")
         return [self.bytes[b] for b in data] if self.bytes else [self.unknown]
 
-    def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        found: list[int] = []
-        known = self.known
-        for word in self.word.findall(BLANK * self.prefix + text.replace(" ", BLANK)):
-            ids = known.get(word)
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of the pieces of a whole text."""
+        found = bytearray()
+        for word in self.word.findall(" " * (self.prefix and text != "") + text.replace(BLANK, " ")):
+            ids = self.known.get(word)
             if ids is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                ids = known[word] = self.shortest_path(word)
+                ids = self.known_before.get(word)
+                if ids is None:
+                    ids = np.array(self.shortest_path(word.replace(" ", BLANK)), np.int32).tobytes()
+                if len(word) <= REMEMBERED_LENGTH:
+                    if len(self.known) >= REMEMBERED_WORDS:
+                        self.known, self.known_before = {}, self.known
+                    self.known[word] = ids
             found += ids
-        return found
+        return np.frombuffer(found, np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
@@ -184,8 +213,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
             shared.value["transducer"] = PieceTransducer(shared.value["model"])
         transducer = shared.value["transducer"]
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            for start in range(0, len(batch), 100):
+                part = batch.slice(start, 100)
                 texts = [t.as_py() or "" for t in part.column("text")]
                 ids = [transducer.encode(t) for t in texts]
                 decoded = [transducer.decode(x) for x in ids]
