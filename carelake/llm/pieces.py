@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-# What a task remembers, at most about 100 MB: the ids of short words, in two generations of this many, and which
+# What a task remembers, at most about 60 MB: the ids of short words, in two generations of this many, and which
 # pieces may follow each other.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 120_000
 REMEMBERED_LENGTH = 32
-REMEMBERED_STEPS = 300_000
+REMEMBERED_STEPS = 200_000
 _UNKNOWN_PENALTY = 10.0
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 
