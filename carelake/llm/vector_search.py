@@ -3,7 +3,7 @@
 Every vector's distances to many pivots are computed once and stored beside it.  By the triangle inequality each pivot
 bounds the distance of a query and a candidate from below, and so their inner product from above; the tightest bound
 counts.  A query evaluates candidates in the order of that bound and stops when no bound reaches its k-th best score.
-A few pivots are looked at first, and the others only for candidates that these leave.
+A few pivots are looked at first, and the others for the candidates that these leave, if a few of them show that it pays.
 
 How many candidates the bounds rule out depends on the vectors: nearly all if they form clusters, few if they lie at
 random in many dimensions.
@@ -26,6 +26,8 @@ QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 8192
 # Candidates that a query evaluates first; every further step takes sixteen times as many.
 _STEP = 256
+# Candidates that show whether the other pivots pay.
+_SAMPLE = 32
 
 
 def _matrix(table: pa.Table, name: str) -> np.ndarray:
@@ -53,12 +55,17 @@ class Candidates:
         self.far = np.ascontiguousarray(distances.T, np.float32)
         self.evaluated = 0
 
+    def _others(self, places: np.ndarray, totals: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """Bounds of some candidates by all pivots but the first."""
+        return _bounds(totals[places], self.far[FIRST_PIVOTS:, places], distances[FIRST_PIVOTS:])
+
     def best(self, query: int, vector: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best candidates but the query itself, ties to the smaller id."""
         ids, totals, distances = self.ids, self.norms + vector @ vector, distances.astype(np.float32)
         bounds = _bounds(totals, self.far[:FIRST_PIVOTS], distances[:FIRST_PIVOTS])
         left = np.flatnonzero(ids != query)
         kept, scores, step, least = left[:0], np.empty(0), _STEP, -np.inf
+        products: np.ndarray | None = None
         while len(left):
             if len(left) > step:
                 parted = left[np.argpartition(-bounds[left], step)]
@@ -67,7 +74,9 @@ class Candidates:
                 now, left = left, left[:0]
             self.evaluated += len(now)
             # Picking rows costs more than multiplying all of them once many are asked for.
-            fresh = self.vectors[now] @ vector if 8 * len(now) < len(ids) else (self.vectors @ vector)[now]
+            if products is None and 8 * len(now) >= len(ids):
+                products = self.vectors @ vector
+            fresh = self.vectors[now] @ vector if products is None else products[now]
             good = fresh >= least
             kept, scores = np.concatenate([kept, now[good]]), np.concatenate([scores, fresh[good]])
             order = np.lexsort((ids[kept], -scores))[:k]
@@ -76,8 +85,11 @@ class Candidates:
                 least = scores[-1]
                 left = left[bounds[left] >= least]
                 if step == _STEP and len(left):
-                    bounds[left] = np.minimum(bounds[left], _bounds(totals[left], self.far[FIRST_PIVOTS:, left], distances[FIRST_PIVOTS:]))
-                    left = left[bounds[left] >= least]
+                    # The other pivots cost as much as the products, so they must rule out half of a few candidates first.
+                    some = left[:: 1 + len(left) // _SAMPLE]
+                    if 2 * np.count_nonzero(self._others(some, totals, distances) < least) >= len(some):
+                        bounds[left] = np.minimum(bounds[left], self._others(left, totals, distances))
+                        left = left[bounds[left] >= least]
             step *= 16
         return ids[kept], scores
 
