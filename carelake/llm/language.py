@@ -23,8 +23,10 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
     "indic": ("bn", "hi", "mr", "ne", "pa", "ur"),
 }
-# Bounds of the training sample: texts per language, and characters of such a text.
+# Bounds of the training sample: texts per language, and characters of such a text.  Shorter texts than the least only
+# teach a language that has no others.
 SAMPLE_TEXTS = 300
+LEAST_CHARS = 20
 SAMPLE_CHARS = 50_000
 UNDETERMINED = "und"
 _CODES = 4096
@@ -97,20 +99,29 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, usable: Column | None = None) -> LanguageModel:
     """Learn from texts of ``docs`` (doc_id, text, lang) with a language; ``usable`` is a condition on doc_id.
 
-    The sample holds at most SAMPLE_TEXTS per language, chosen by a hash of the id.
+    The sample holds at most SAMPLE_TEXTS per language, chosen by a hash of the id.  Texts without a letter teach nothing.
     """
-    fit = docs.where(F.col("lang").isNotNull() & F.length("text").between(20, SAMPLE_CHARS) & (usable if usable is not None else F.lit(True)))
+    fit = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS) & (usable if usable is not None else F.lit(True)))
+    fit = fit.where(F.col("text").rlike(r"\p{L}"))
+    is_long = F.length("text") >= LEAST_CHARS
     samples = {}
-    for row in fit.groupBy("lang").count().orderBy("lang").collect():
-        share = fit.where((F.col("lang") == row.lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(row["count"] // SAMPLE_TEXTS + 1)) == 0))
-        texts = [r.text for r in share.orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_TEXTS).select("text").collect()]
-        if texts:
-            samples[row.lang] = np.array([_frequencies(t) for t in texts])
+    for row in fit.groupBy("lang").agg(F.count("*").alias("short"), F.count_if(is_long).alias("long")).orderBy("lang").collect():
+        of_lang = fit.where((F.col("lang") == row.lang) & (is_long if row.long else F.lit(True)))
+        share = of_lang.where(F.pmod(F.xxhash64("doc_id"), F.lit((row.long or row.short) // SAMPLE_TEXTS + 1)) == 0)
+        # A share of few texts can be empty.
+        for some in (share, of_lang):
+            texts = [r.text for r in some.orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_TEXTS).select("text").collect()]
+            if texts:
+                samples[row.lang] = np.array([_frequencies(t) for t in texts])
+                break
     return LanguageModel(samples)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) of every whole text; ``und`` and 0 for null and texts without a letter."""
+    """doc_id, lang_pred and score (0 to 1) of every whole text; ``und`` and 0 for null and texts without a letter.
+
+    One row per row of ``docs``, so an empty table gives none; other columns are left out, whatever their names.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

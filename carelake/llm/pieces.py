@@ -203,7 +203,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     Returns doc_id, pieces (the ids), n_pieces, decoded and exact (whether ``decoded`` equals the text), one row per
     row of ``docs``.  Null and empty texts have no pieces and decode to an empty text; null counts as exact.  Texts
-    that hold U+2581 itself are not exact, since the model reads it as a blank.
+    that hold U+2581 itself are not exact, since the model reads it as a blank.  An empty table gives no row, and other
+    columns are left out whatever their names.
     """
     # A Python worker keeps the broadcast dictionary, and with it the words it has met, from task to task.
     shared = docs.sparkSession.sparkContext.broadcast({"model": model})

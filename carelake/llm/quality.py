@@ -75,13 +75,14 @@ def _features(text: str, compressors: dict[str, list[zstandard.ZstdCompressor]])
     return [*found, log(max(size, 1) / len(text.encode("utf-8", "replace"))) if text else 0.0, 1.0]
 
 
-def _fit(features: np.ndarray, good: np.ndarray) -> list[float]:
-    """Logistic regression by Newton's method, slightly regularised."""
+def _fit(features: np.ndarray, good: np.ndarray, good_share: float) -> list[float]:
+    """Logistic regression by Newton's method, slightly regularised, as if ``good_share`` of all texts were good."""
     weights = np.zeros(features.shape[1])
+    counts = np.where(good == 1, good_share / good.sum(), (1 - good_share) / (1 - good).sum())
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (p - good) / len(good) + 1e-3 * weights
-        curve = (features * (p * (1 - p))[:, None]).T @ features / len(good) + 1e-3 * np.eye(len(weights))
+        slope = features.T @ (counts * (p - good)) + 1e-3 * weights
+        curve = (features * (counts * p * (1 - p))[:, None]).T @ features + 1e-3 * np.eye(len(weights))
         weights -= np.linalg.solve(curve, slope)
     return weights.tolist()
 
@@ -90,8 +91,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, usable: Column | None
     """Fit on texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) marks as good or bad.
 
     ``usable`` is a condition on doc_id that training documents must meet.  The sample holds at most SAMPLE_TEXTS per
-    class, chosen by a hash of the id.  Ids with contradictory labels aren't used.  If a class has no text, every
-    score is the share of good labels.
+    class, chosen by a hash of the id, and each class counts as much as it has labels.  Ids with contradictory labels
+    aren't used.  If a class has no text, every score is the share of good texts in the sample.
     """
     marked = labels.where(F.col("quality").isin(0, 1) & (usable if usable is not None else F.lit(True)))
     marked = marked.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
@@ -109,7 +110,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, usable: Column | None
     dictionaries = {view: (_dictionary(good[: split[1]], view), _dictionary(bad[: split[0]], view)) for view in _BLOCKS}
     compressors = QualityModel(dictionaries, [], prior).compressors()
     rest = [(_features(t, compressors), k) for k, v in texts.items() for t in (v[split[k] :] or v)]
-    return QualityModel(dictionaries, _fit(np.array([f for f, _ in rest]), np.array([k for _, k in rest])), prior)
+    good_share = marked.agg(F.avg("quality")).first()[0]
+    return QualityModel(dictionaries, _fit(np.array([f for f, _ in rest]), np.array([k for _, k in rest]), good_share), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

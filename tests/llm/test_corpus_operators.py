@@ -83,6 +83,31 @@ def test_repeated_lines_with_other_white_space(spark):
     assert [r.text for r in got] == [texts[0], "x\r\ny\r\n", "z", texts[3], texts[4], ""]
 
 
+def without_repeated_lines(texts, width):
+    """Texts without the lines that a later occurrence of a window of filled lines covers, one after the other."""
+    seen, kept = set(), []
+    for text in texts:
+        lines = text.split("\n")
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        covered = set()
+        for start in range(len(filled) - width + 1):
+            places = filled[start : start + width]
+            window = tuple(lines[i].strip() for i in places)
+            covered |= set(places) if window in seen else set()
+            seen.add(window)
+        left = "\n".join(line for i, line in enumerate(lines) if i not in covered)
+        kept.append((left if left.strip() or not covered else "", len(covered)))
+    return kept
+
+
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_repeated_lines_equal_plain_search(spark, width):
+    rng = random.Random(width)
+    texts = ["\n".join(rng.choices(["a", "b", " b", "c\t", "", " ", "d e"], k=rng.randint(0, 14))) for _ in range(150)]
+    got = repeated_lines.remove_repeated_lines(table(spark, texts).repartition(7), width).orderBy("doc_id").collect()
+    assert [(r.text, r.lines_removed) for r in got] == without_repeated_lines(texts, width)
+
+
 def test_items_are_found_in_long_texts(spark):
     items = [prose(100 + i, n) for i, n in enumerate((12, 25, 40, 3, 0))] + [None]
     words = items[2].split()
@@ -389,6 +414,36 @@ def test_languages_and_quality_on_texts_kept_apart(spark):
     assert {r.score for r in quality.score_quality(docs, nothing).collect()} == {0.5}
 
 
+def test_language_with_short_texts_only_is_learned(spark):
+    rows = [(i, prose(i, 30), "en") for i in range(30)] + [(40 + i, t, "de") for i, t in enumerate(("schlicht", "wichtig", "gewicht"))]
+    rows += [(50, "ja", "en"), (51, "12 34", "fr"), (52, "", "es"), (53, None, "es")]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(x for langs in model.members.values() for x in langs) == ["de", "en"]
+    assert model.predict("schicht wicht")[0] == "de" and model.predict(prose(99, 20))[0] == "en"
+
+
+def test_quality_scores_follow_the_share_of_good_labels(spark, monkeypatch):
+    """The sample takes as many texts of either class, yet the scores of texts that tell nothing lean to the larger one."""
+    monkeypatch.setattr(quality, "SAMPLE_TEXTS", 40)
+    docs = table(spark, [prose(i, 50) for i in range(400)])
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(400)], "doc_id long, quality int")
+    scores = [r.score for r in quality.score_quality(docs, quality.fit_quality_model(docs, labels)).collect()]
+    assert 0.8 < sum(scores) / len(scores) < 0.97
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    clashing = table(spark, ["A text of words.", None]).withColumns({c: F.lit("x") for c in ("pieces", "decoded", "exact", "score", "lang_pred", "found")})
+    model = quality.fit_quality_model(clashing, spark.createDataFrame([], "doc_id long, quality int"))
+    speech = language.fit_language_model(clashing)
+    for operator in (
+        lambda d: pieces.encode_texts(d, model_file()), lambda d: quality.score_quality(d, model), lambda d: language.predict_languages(d, speech),
+        secret_scan.scan_secrets, repeated_lines.remove_repeated_lines, lambda d: similar_texts.similar_text_groups(d, 5, 80),
+    ):
+        assert operator(clashing).count() == 2
+        assert operator(clashing.limit(0)).count() == 0
+    assert language.fit_language_model(clashing.limit(0)).predict("words") == ("und", 0.0)
+
+
 def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, tmp_path):
     texts = [*odd_texts(), "l1 a\nl2 b\nl3 c\nl4 d"]
     docs = table(spark, texts).select("doc_id", "text", "lang", "source", "n_chars")
