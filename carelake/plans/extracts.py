@@ -21,6 +21,7 @@ from carelake.session import broadcast_if_small
 from carelake.sources.delimited import layout_columns, write_check, write_delimited
 from carelake.sources.extracts import (
     delivery_start,
+    extract_columns,
     extract_rejects,
     extract_rows,
     header_check,
@@ -51,7 +52,7 @@ def delivery_steps(lines: DataFrame) -> DataFrame:
     return files.select(F.row_number().over(w).cast("int").alias("step"), "file_name")
 
 
-def append_ledger(lines: DataFrame, rows: DataFrame) -> DataFrame:
+def append_ledger(lines: DataFrame) -> DataFrame:
     """Per-delivery reconciliation of the merge.
 
     A PCN first seen at step k adds one to the distinct count from step k on,
@@ -59,7 +60,7 @@ def append_ledger(lines: DataFrame, rows: DataFrame) -> DataFrame:
     histogram; no step re-reads earlier deliveries.
     """
     steps = broadcast_if_small(delivery_steps(lines))
-    keyed = rows.select("file_name", v("PCN").alias("PCN")).join(steps, "file_name")
+    keyed = extract_columns(lines, ["PCN"]).join(steps, "file_name")
     new_rows = keyed.groupBy("step").agg(F.count(F.lit(1)).alias("new_rows"))
     first_seen = keyed.groupBy("PCN").agg(F.min("step").alias("step")).groupBy("step").agg(
         F.count(F.lit(1)).alias("new_distinct")
@@ -188,13 +189,9 @@ def append_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = _lines(spark, data_dir)
     run = JobRun(spark, "append_extracts", data_dir, INPUTS)
-    # Parsed once for both the merge and its ledger; a lost block is recomputed from the lines.
-    rows = extract_rows(lines).persist()
-    try:
-        merged = materialize(merge_latest(rows), run.path("merged"))
-        ledger = materialize(append_ledger(lines, rows), run.path("ledger"))
-    finally:
-        rows.unpersist()
+    # The ledger reads account numbers only, so the wide parsed rows are never cached.
+    merged = materialize(merge_latest(extract_rows(lines)), run.path("merged"))
+    ledger = materialize(append_ledger(lines), run.path("ledger"))
     merged_rows = merged.count()
     check_ledger(ledger, merged_rows)
     write_merged_extract(merged, run.path("extract"))
@@ -219,5 +216,4 @@ def append_write_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _lines(spark, data_dir)
-    return append_ledger(lines, extract_rows(lines))
+    return append_ledger(_lines(spark, data_dir))

@@ -67,11 +67,10 @@ def parse_with_headers(data_lines: DataFrame, headers: DataFrame, null_tokens=NU
     """
     headers = broadcast_if_small(headers.select("file_name", "n_fields", "field_index"), MAX_BROADCAST_FILES)
     data = data_lines.select("line_id", "file_name", "line_no", split_fields("line").alias("fields"))
-    # Tokens become nulls once per field (its own column, so it is not re-evaluated per slot),
-    # then the fields are gathered by header position.
-    data = data.withColumn("clean", F.transform("fields", lambda f: null_if_token(f, null_tokens)))
     joined = data.join(headers, "file_name")
-    values = F.transform("field_index", lambda p: F.when(p > 0, F.try_element_at(F.col("clean"), p)))
+    # The fields are gathered by header position, then tokens become nulls, once per field that is used.
+    gathered = F.transform("field_index", lambda p: F.when(p > 0, F.try_element_at(F.col("fields"), p)))
+    values = F.transform(gathered, lambda f: null_if_token(f, null_tokens))
     return joined.select(
         "line_id",
         "file_name",
@@ -89,6 +88,12 @@ def extract_rows(lines: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
     return parsed.where("fields_ok").select("line_id", "file_name", "line_no", "layout_values")
 
 
+def extract_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The data lines of ``extract_rows`` with only the named ``columns``, without building the other 264 values."""
+    parsed = parse_with_headers(lines.where(F.col("line_no") > 1), header_table(lines, columns)).where("fields_ok")
+    return parsed.select("line_id", "file_name", "line_no", *[F.col("layout_values")[i].alias(c) for i, c in enumerate(columns)])
+
+
 def extract_rejects(lines: DataFrame) -> DataFrame:
     """Quarantined data lines: field count differs from the header's.  Only separators are counted, nothing is parsed."""
     headers = header_table(lines).select("file_name", F.col("n_fields").alias("header_fields"))
