@@ -72,8 +72,12 @@ def duplicate_audit(df: DataFrame, keys: Sequence[str | Column], full: Sequence[
     """
     fcols = [F.col(c) if isinstance(c, str) else c for c in (full or df.columns)]
     kcols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    whole = df.groupBy(*fcols).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = whole.groupBy(*kcols).agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__v"))
+    return duplicate_audit_of_counts(df.groupBy(*fcols).agg(F.count(F.lit(1)).alias("copies")), kcols, "copies", key_name)
+
+
+def duplicate_audit_of_counts(whole: DataFrame, keys: Sequence[str | Column], copies: str, key_name: str = "key_duplicates") -> DataFrame:
+    """``duplicate_audit`` from distinct whole rows and their number of ``copies``."""
+    per_key = whole.groupBy(*keys).agg(F.sum(copies).alias("__n"), F.count(F.lit(1)).alias("__v"))
     agg = per_key.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("__k"),
