@@ -60,26 +60,24 @@ class UpsertState:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: add one micro-batch of lines to the state."""
         # Spark starts a batch only after the one before it is complete, so all earlier folders are.
-        batch = batch.select("line_id", "file_name", "line_no", "line").persist()
-        try:
-            known = self._read("headers", 0, batch_id)
-            found = header_table(batch).select("file_name", "header", "n_fields", "field_index")
-            new = self._write(found.join(known, "file_name", "left_anti"), "headers", batch_id)
-            headers = known.unionByName(new)
-
-            data = batch.where(F.col("line_no") > 1)
-            self._write(data.join(headers, "file_name", "left_anti"), "waiting", batch_id)
-            released = self._read("waiting", 0, batch_id).join(new, "file_name", "left_semi")
-
-            parsed = parse_with_headers(data.unionByName(released), headers).where("fields_ok")
-            rows = parsed.select(
-                v("PCN").alias("PCN"), "file_name", "line_no", "layout_values", delivery_start().alias("start")
-            )
-            if batch_id and batch_id % self.merge_every == 0:
-                rows = rows.unionByName(self._rows_before(batch_id))
-            self._write(keep_last(rows, ["PCN"], ORDER), "rows", batch_id)
-        finally:
-            batch.unpersist()
+        # The lines are read from their source again for each table: cached, they would take many times the room.
+        batch = batch.select("line_id", "file_name", "line_no", "line")
+        known = self._read("headers", 0, batch_id)
+        found = header_table(batch).select("file_name", "header", "n_fields", "field_index")
+        new = self._write(found.join(known, "file_name", "left_anti"), "headers", batch_id)
+        headers = known.unionByName(new)
+
+        data = batch.where(F.col("line_no") > 1)
+        self._write(data.join(headers, "file_name", "left_anti"), "waiting", batch_id)
+        released = self._read("waiting", 0, batch_id).join(new, "file_name", "left_semi")
+
+        parsed = parse_with_headers(data.unionByName(released), headers).where("fields_ok")
+        rows = parsed.select(
+            v("PCN").alias("PCN"), "file_name", "line_no", "layout_values", delivery_start().alias("start")
+        )
+        if batch_id and batch_id % self.merge_every == 0:
+            rows = rows.unionByName(self._rows_before(batch_id))
+        self._write(keep_last(rows, ["PCN"], ORDER), "rows", batch_id)
         self._write(self.spark.range(1).select(F.lit(True).alias("done")), "commits", batch_id)
 
     def result(self) -> DataFrame:
