@@ -34,21 +34,24 @@ def seq_int(c: str) -> Column:
     return F.col(c).try_cast("int")
 
 
-def clean_discharges(discharges: DataFrame) -> DataFrame:
-    """Exact copies removed; missing admit source/type and payer defaulted."""
-    d = discharges.dropDuplicates()
-    return d.fillna(DISCHARGE_DEFAULTS)
+def account_key() -> Column:
+    """(PROVNUM, PCN) as one struct: equal structs match even when a part is null."""
+    return F.struct(*[F.col(k) for k in KEYS])
 
 
-def clean_details(details: DataFrame, seq: str, cap: int) -> DataFrame:
-    """Exact copies removed and sequences outside 1..cap dropped."""
-    s = seq_int(seq)
-    return details.dropDuplicates().where((s >= 1) & (s <= cap))
+def keyed_discharges(discharges: DataFrame) -> DataFrame:
+    """Exact copies removed; missing admit source/type and payer defaulted; the account as ``__key``.
 
+    The rows are dealt out by account before they are compared, so no task holds the whole rows of a large input block,
+    and a join by account needs no further shuffle.
+    """
+    d = discharges.withColumn("__key", account_key()).repartition("__key").dropDuplicates()
+    return d.fillna(DISCHARGE_DEFAULTS)
 
-def account_key() -> Column:
-    """(PROVNUM, PCN) as one struct: equal structs match even when a part is null."""
-    return F.struct(*[F.col(k) for k in KEYS])
+
+def clean_discharges(discharges: DataFrame) -> DataFrame:
+    """``keyed_discharges`` without the key."""
+    return keyed_discharges(discharges).drop("__key")
 
 
 def detail_slots(details: DataFrame, kind: str, on_conflict: str = "error") -> DataFrame:
@@ -69,55 +72,51 @@ def assemble(discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame,
     The joins use the struct key the slot aggregates are partitioned by, so
     the slot tables are not shuffled a second time.
     """
-    d = clean_discharges(discharges).withColumn("__key", account_key())
+    d = keyed_discharges(discharges)
     dx = detail_slots(diagnoses, "DX", on_conflict)
     px = detail_slots(procedures, "PX", on_conflict)
     j = d.join(dx, "__key", "left").join(px, "__key", "left")
     header = [F.col(c) if c in d.columns else F.lit(None).cast("string") for c in HEADER_COLUMNS]
-    dx_vals = []
-    for n in range(DX_SLOTS):
-        s = F.col("DX_slots")[n]
-        dx_vals += [s["code"], s["companion"]]
-    px_vals = []
-    for n in range(PX_SLOTS):
-        s = F.col("PX_slots")[n]
-        px_vals += [s["code"], s["companion"]]
-    rev = [F.lit(None).cast("string")] * (2 * REV_SLOTS)
-    return j.select(F.array(*header, *dx_vals, *px_vals, *rev).alias("layout_values"))
+
+    def empty(slots: int) -> Column:
+        return F.array_repeat(F.lit(None).cast("string"), 2 * slots)
+
+    def values(kind: str) -> Column:
+        paired = F.flatten(F.transform(f"{kind}_slots", lambda s: F.array(s["code"], s["companion"])))
+        return F.coalesce(paired, empty(DETAILS[kind][3]))
+
+    return j.select(F.concat(F.array(*header), values("DX"), values("PX"), empty(REV_SLOTS)).alias("layout_values"))
 
 
 def detail_coverage(discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
     """Per detail: discharge rows, detail accounts, difference, coverage and true matched rate.
 
-    Discharge keys and distinct detail keys meet in one aggregate by
-    (PROVNUM, PCN) (nulls group together), so coverage (which orphans can push
-    past 1) and the matched rate come out of a single shuffle per detail.
+    Discharges and details within the cap meet in one aggregate by (PROVNUM,
+    PCN) (nulls group together), so coverage (which orphans can push past 1)
+    and the matched rate come out of a single shuffle for both details.  Only
+    whether an account has details counts, so their copies need no removal of
+    their own.
     """
-    d = clean_discharges(discharges).select(*KEYS)
-    out = []
+    parts = [keyed_discharges(discharges).select(*KEYS, F.lit(1).alias("h"), *[F.lit(0).alias(kind) for kind in DETAILS])]
     for kind, src in (("DX", diagnoses), ("PX", procedures)):
         seq, _, _, cap = DETAILS[kind]
-        keys = clean_details(src, seq, cap).select(*KEYS).distinct()
-        both = d.select(*KEYS, F.lit(1).alias("__h"), F.lit(0).alias("__d")).unionByName(
-            keys.select(*KEYS, F.lit(0).alias("__h"), F.lit(1).alias("__d"))
-        )
-        per_key = both.groupBy(*KEYS).agg(F.sum("__h").alias("h"), F.max("__d").alias("has_d"))
-        agg = per_key.agg(
-            F.coalesce(F.sum("h"), F.lit(0)).cast("long").alias("header_rows"),
-            F.coalesce(F.sum("has_d"), F.lit(0)).cast("long").alias("detail_accounts"),
-            F.sum(F.when(F.col("has_d") == 1, F.col("h")).otherwise(0)).cast("long").alias("matched"),
-        )
-        out.append(
-            agg.select(
-                F.lit(kind).alias("detail"),
-                "header_rows",
-                "detail_accounts",
-                (F.col("header_rows") - F.col("detail_accounts")).alias("difference"),
-                F.try_divide(F.col("detail_accounts").cast("double"), F.col("header_rows")).alias("coverage"),
-                F.try_divide(F.col("matched").cast("double"), F.col("header_rows")).alias("matched_rate"),
-            )
-        )
-    return out[0].unionByName(out[1])
+        parts.append(src.where(seq_int(seq).between(1, cap)).select(*KEYS, F.lit(0).alias("h"), *[F.lit(int(k == kind)).alias(k) for k in DETAILS]))
+    per_key = parts[0].union(parts[1]).union(parts[2]).groupBy(*KEYS).agg(F.sum("h").alias("h"), *[F.max(k).alias(k) for k in DETAILS])
+    counts = per_key.agg(
+        F.coalesce(F.sum("h"), F.lit(0)).alias("header_rows"),
+        F.array(*[
+            F.struct(F.lit(k).alias("detail"), F.count_if(F.col(k) == 1).alias("detail_accounts"), F.sum(F.col("h") * F.col(k)).alias("matched"))
+            for k in DETAILS
+        ]).alias("details"),
+    )
+    return counts.select("header_rows", F.inline("details")).select(
+        "detail",
+        "header_rows",
+        "detail_accounts",
+        (F.col("header_rows") - F.col("detail_accounts")).alias("difference"),
+        F.try_divide(F.col("detail_accounts").cast("double"), F.col("header_rows")).alias("coverage"),
+        F.try_divide(F.col("matched").cast("double"), F.col("header_rows")).alias("matched_rate"),
+    )
 
 
 def sequence_extent(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
