@@ -17,7 +17,7 @@ from carelake.operators.ordering import numbered
 from carelake.operators.profiling import date_summary
 from carelake.operators.relational import keep_last
 from carelake.plans.common import JobRun, finished_run, materialize, table, v
-from carelake.session import broadcast_if_small
+from carelake.session import broadcast_if_small, sized_shuffles
 from carelake.sources.delimited import layout_columns, write_check, write_delimited
 from carelake.sources.extracts import (
     delivery_start,
@@ -190,11 +190,13 @@ def append_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     run = JobRun(spark, "append_extracts", data_dir, INPUTS)
     # The ledger reads account numbers only, so the wide parsed rows are never cached.
-    merged = materialize(merge_latest(extract_rows(lines)), run.path("merged"))
+    with sized_shuffles(spark, lines.count()):
+        merged = materialize(merge_latest(extract_rows(lines)), run.path("merged"))
     ledger = materialize(append_ledger(lines), run.path("ledger"))
     merged_rows = merged.count()
     check_ledger(ledger, merged_rows)
-    write_merged_extract(merged, run.path("extract"))
+    with sized_shuffles(spark, merged_rows):
+        write_merged_extract(merged, run.path("extract"))
     materialize(write_check(spark, run.path("extract"), merged_rows), run.path("write_check"))
     run.finish()
     return merged
