@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.layout import DX_SLOTS, HEADER_COLUMNS, PX_SLOTS, REV_SLOTS
-from carelake.operators.profiling import column_profile, duplicate_audit, value_distribution
+from carelake.operators.profiling import column_profile, duplicate_audit, duplicate_audit_of_counts, value_distribution
 from carelake.operators.reshape import pivot_slots
 from carelake.plans.common import JobRun, finished_run, materialize, table
 from carelake.plans.quality_report import diagnosis_table, position_counts
+from carelake.session import sized_shuffles
 from carelake.sources.delimited import layout_columns, write_check, write_delimited
 
 KEYS = ("PROVNUM", "PCN")
@@ -40,18 +41,18 @@ def account_key() -> Column:
 
 
 def keyed_discharges(discharges: DataFrame) -> DataFrame:
-    """Exact copies removed; missing admit source/type and payer defaulted; the account as ``__key``.
+    """Exact copies removed and counted as ``__copies``; missing admit source/type and payer defaulted; the account as ``__key``.
 
     The rows are dealt out by account before they are compared, so no task holds the whole rows of a large input block,
     and a join by account needs no further shuffle.
     """
-    d = discharges.withColumn("__key", account_key()).repartition("__key").dropDuplicates()
-    return d.fillna(DISCHARGE_DEFAULTS)
+    d = discharges.withColumn("__key", account_key()).repartition("__key")
+    return d.groupBy(*d.columns).agg(F.count(F.lit(1)).alias("__copies")).fillna(DISCHARGE_DEFAULTS)
 
 
 def clean_discharges(discharges: DataFrame) -> DataFrame:
-    """``keyed_discharges`` without the key."""
-    return keyed_discharges(discharges).drop("__key")
+    """``keyed_discharges`` without the key and the number of copies."""
+    return keyed_discharges(discharges).drop("__key", "__copies")
 
 
 def detail_slots(details: DataFrame, kind: str, on_conflict: str = "error") -> DataFrame:
@@ -65,7 +66,13 @@ def detail_slots(details: DataFrame, kind: str, on_conflict: str = "error") -> D
 
 def assemble(discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame,
              on_conflict: str = "error") -> DataFrame:
-    """Canonical rows (``layout_values``) from the three split files.
+    """Canonical rows (``layout_values``) from the three split files; see :func:`assemble_accounts`."""
+    return assemble_accounts(discharges, diagnoses, procedures, on_conflict).select("layout_values")
+
+
+def assemble_accounts(discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame,
+                      on_conflict: str = "error") -> DataFrame:
+    """Canonical rows with their account (PROVNUM, PCN) and the number of ``copies`` that each discharge row had.
 
     Every discharge row, repeated keys included, gets its account's slots;
     details of accounts without a discharge are dropped; keys match null-safe.
@@ -85,7 +92,8 @@ def assemble(discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame,
         paired = F.flatten(F.transform(f"{kind}_slots", lambda s: F.array(s["code"], s["companion"])))
         return F.coalesce(paired, empty(DETAILS[kind][3]))
 
-    return j.select(F.concat(F.array(*header), values("DX"), values("PX"), empty(REV_SLOTS)).alias("layout_values"))
+    layout = F.concat(F.array(*header), values("DX"), values("PX"), empty(REV_SLOTS))
+    return j.select(*KEYS, F.col("__copies").alias("copies"), layout.alias("layout_values"))
 
 
 def detail_coverage(discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
@@ -97,7 +105,12 @@ def detail_coverage(discharges: DataFrame, diagnoses: DataFrame, procedures: Dat
     whether an account has details counts, so their copies need no removal of
     their own.
     """
-    parts = [keyed_discharges(discharges).select(*KEYS, F.lit(1).alias("h"), *[F.lit(0).alias(kind) for kind in DETAILS])]
+    return account_coverage(keyed_discharges(discharges), diagnoses, procedures)
+
+
+def account_coverage(accounts: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
+    """``detail_coverage`` from the accounts of the distinct discharge rows, one row each."""
+    parts = [accounts.select(*KEYS, F.lit(1).alias("h"), *[F.lit(0).alias(kind) for kind in DETAILS])]
     for kind, src in (("DX", diagnoses), ("PX", procedures)):
         seq, _, _, cap = DETAILS[kind]
         parts.append(src.where(seq_int(seq).between(1, cap)).select(*KEYS, F.lit(0).alias("h"), *[F.lit(int(k == kind)).alias(k) for k in DETAILS]))
@@ -135,13 +148,15 @@ def sequence_extent(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
 
 
 def split_duplicate_audit(discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
-    parts = [
-        ("discharge", discharges, list(KEYS)),
-        ("diagnosis", diagnoses, [*KEYS, "DXSQN"]),
-        ("procedure", procedures, [*KEYS, "PRCSQN"]),
-    ]
-    frames = [duplicate_audit(df, keys).select(F.lit(name).alias("file"), "*") for name, df, keys in parts]
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return file_audits(duplicate_audit(discharges, KEYS), diagnoses, procedures)
+
+
+def file_audits(discharge_audit: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
+    """The audits of all three split files, given that of the discharges."""
+    frames = [("discharge", discharge_audit), ("diagnosis", duplicate_audit(diagnoses, [*KEYS, "DXSQN"])),
+              ("procedure", duplicate_audit(procedures, [*KEYS, "PRCSQN"]))]
+    parts = [audit.select(F.lit(name).alias("file"), "*") for name, audit in frames]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def split_column_profile(discharges: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
@@ -189,14 +204,20 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
 
 
 def assemble_split_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble, write the '|' file (264 named columns, unsorted) and return the rows."""
+    """Assemble, write the '|' file (264 named columns, unsorted) and return the rows.
+
+    The coverage and duplicate checks read the accounts and numbers of copies that are stored with the rows, so the wide
+    discharge file is compared once.
+    """
     run = JobRun(spark, "assemble_split_files", data_dir, INPUTS)
-    files = _split(spark, data_dir)
-    rows = materialize(assemble(*files), run.path("rows"))
+    discharges, *details = _split(spark, data_dir)
+    with sized_shuffles(spark, discharges.count()):
+        stored = materialize(assemble_accounts(discharges, *details), run.path("rows"))
+    rows = stored.select("layout_values")
     write_delimited(rows.select(*layout_columns()), run.path("extract"))
     materialize(write_check(spark, run.path("extract"), rows.count()), run.path("write_check"))
-    materialize(detail_coverage(*files), run.path("coverage"))
-    materialize(split_duplicate_audit(*files), run.path("duplicate_audit"))
+    materialize(account_coverage(stored, *details), run.path("coverage"))
+    materialize(file_audits(duplicate_audit_of_counts(stored, KEYS, "copies"), *details), run.path("duplicate_audit"))
     run.finish()
     return rows
 
