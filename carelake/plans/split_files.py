@@ -152,9 +152,13 @@ def split_duplicate_audit(discharges: DataFrame, diagnoses: DataFrame, procedure
 
 
 def file_audits(discharge_audit: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
-    """The audits of all three split files, given that of the discharges."""
-    frames = [("discharge", discharge_audit), ("diagnosis", duplicate_audit(diagnoses, [*KEYS, "DXSQN"])),
-              ("procedure", duplicate_audit(procedures, [*KEYS, "PRCSQN"]))]
+    """The audits of all three split files, given that of the discharges.
+
+    The detail files are dealt out by key once; whole lines and keys are both counted in the same tasks.
+    """
+    dx_keys, px_keys = [*KEYS, "DXSQN"], [*KEYS, "PRCSQN"]
+    frames = [("discharge", discharge_audit), ("diagnosis", duplicate_audit(diagnoses.repartition(*dx_keys), dx_keys)),
+              ("procedure", duplicate_audit(procedures.repartition(*px_keys), px_keys))]
     parts = [audit.select(F.lit(name).alias("file"), "*") for name, audit in frames]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

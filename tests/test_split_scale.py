@@ -15,6 +15,12 @@ def test_assembly_shuffles_each_file_once(spark, sf001):
     assert _shuffles(S.assemble(*S._split(spark, sf001))) == 3
 
 
+def test_duplicate_audit_shuffles_each_detail_file_once(spark, sf001):
+    _, *details = S._split(spark, sf001)
+    discharge_audit = spark.createDataFrame([], "rows long, key_duplicates long, full_duplicates long, rows_after long")
+    assert _shuffles(S.file_audits(discharge_audit, *details)) == 2
+
+
 def test_checks_of_the_assembled_rows_never_compare_the_discharge_file_again(spark, tmp_path, monkeypatch):
     files = {
         "discharge_file": ("PROVNUM string, PCN string, MRN string, SPTTYPE string, ADMSRC string, ADMTYPE string, PAYCODE1 string",
