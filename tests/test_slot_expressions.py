@@ -1,7 +1,11 @@
 """Expressions over the numbered slots of the layout."""
 
-from carelake.layout import CANONICAL_LAYOUT, POS
+from pyspark.sql import functions as F
+
+from carelake.layout import CANONICAL_LAYOUT, DIAGNOSES, POS
+from carelake.operators import unpivot_paired
 from carelake.plans.intake import quality_scores
+from carelake.sources.files import columns_by_header
 
 
 def test_scores_have_one_expression_for_all_slots(spark):
@@ -13,3 +17,20 @@ def test_scores_have_one_expression_for_all_slots(spark):
     assert (row.encounters, row.dx_rate, row.px_rate, row.poa_rate) == (1, 1.0, 1.0, 0.5)
     # An expression per slot makes the generated code too long for the JVM to compile.
     assert scores._jdf.queryExecution().optimizedPlan().toString().count("layout_values") < 40
+
+
+def test_the_other_columns_are_evaluated_once_per_row(spark):
+    values = [None] * len(CANONICAL_LAYOUT)
+    for name, code in (("PRDIAG", "I10"), ("SECDX1", "E11"), ("SECDX40", "Z99"), ("SECDX40POA", "Y")):
+        values[POS[name]] = code
+    rows = spark.createDataFrame([(values,)], "layout_values array<string>")
+    found = unpivot_paired(rows, [F.uuid().alias("id")], DIAGNOSES).collect()
+    assert [(r.SEQ, r.code, r.companion) for r in found] == [(0, "I10", None), (1, "E11", None), (40, "Z99", "Y")]
+    assert len({r.id for r in found}) == 1
+
+
+def test_lines_meet_their_headers_in_one_join(spark):
+    lines = [(1, "a", 1, "PCN|MRN"), (2, "a", 2, "7|NULL"), (3, "a", 3, "PCN|MRN"), (4, "a", 4, "8"), (5, "a", 5, "9|")]
+    named = columns_by_header(spark.createDataFrame(lines, "line_id long, file_name string, line_no int, line string"), ["MRN", "PCN", "DX"])
+    assert sorted(map(tuple, named.collect()), key=str) == [(None, "7", None), (None, "9", None)]
+    assert named._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
